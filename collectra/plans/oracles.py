@@ -19,6 +19,25 @@ PREVIOUS_AMOUNT = {
 }
 
 
+# Ledger takeover test in the shared merge prelude.
+TAKEOVER = {
+    "always": ("w_user <> l_user OR w_score > l_score OR (w_credit AND w_score >= l_score) "
+               "OR w_rule <> l_rule"),
+    "if_better": "w_score > l_score OR (w_credit AND w_score >= l_score)",
+}
+
+
+def _expand(prelude: str, args: list[str]) -> str:
+    text = _read(prelude)
+    if prelude == "_candidates" and args:
+        text = text.replace("__PREVIOUS__", PREVIOUS_AMOUNT[args[0]])
+    if prelude == "_merge" and args:
+        text = text.replace("__TAKEOVER__", TAKEOVER[args[0]])
+    if prelude == "_commission" and args:
+        text = text.replace("__FIRST__", args[0]).replace("__LAST__", args[1])
+    return text
+
+
 def _read(name: str) -> str:
     return resources.files("collectra.plans").joinpath("sql", f"{name}.sql").read_text()
 
@@ -29,10 +48,7 @@ def sql_for(name: str) -> str:
     for line in _read(name).splitlines():
         if line.startswith("-- include:"):
             prelude, *args = line.split(":", 1)[1].split()
-            text = _read(prelude)
-            if args:
-                text = text.replace("__PREVIOUS__", PREVIOUS_AMOUNT[args[0]])
-            out.append(text)
+            out.append(_expand(prelude, args))
         else:
             out.append(line)
     return "\n".join(out)
