@@ -148,24 +148,56 @@ def matched_payments(promises: DataFrame, payments: DataFrame, arrangements: Dat
 
 # ---------------------------------------------------------------- payment history
 
+def _payments_by_day(payment_rows: DataFrame) -> DataFrame:
+    return payment_rows.where(F.col("matter_id").isNotNull()).select(
+        "matter_id", "payment_ts", "amount", R.day_number("payment_ts").alias("_day"))
+
+
+def _same_day_part(pays: DataFrame, cuts: DataFrame, out_keys: list[str]) -> DataFrame:
+    """Payments on the cut-off's own day that precede it, compared one by one."""
+    return (
+        cuts.join(pays.withColumnRenamed("payment_ts", "_pts"), ["matter_id", "_day"])
+        .where(F.col("_pts") < F.col("cutoff_ts"))
+        .select(*out_keys, F.col("amount").alias("_a"), F.col("_pts").alias("_t"))
+    )
+
+
+def _combine(earlier: DataFrame, same_day: DataFrame, out_keys: list[str]) -> DataFrame:
+    return (
+        earlier.unionByName(same_day)
+        .groupBy(*out_keys)
+        .agg(F.max("_a").alias("previous_amount"), F.max("_t").alias("previous_ts"))
+        .where(F.col("previous_amount").isNotNull())
+    )
+
+
 def previous_payments(payment_rows: DataFrame, cutoffs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Largest amount and latest time among a matter's payments strictly before a cut-off.
 
     ``cutoffs`` holds ``keys``, ``matter_id`` and ``cutoff_ts``. Payments are
-    first reduced to one row per matter and day (combined map-side), a
-    running maximum over those days gives everything before the cut-off's
-    day, and only the cut-off's own day is compared payment by payment.
-    Duplicated payment rows do not change a maximum, so raw feeds are fine.
+    first reduced to one row per matter and day (combined map-side), so the
+    work per matter is bounded by its calendar, not by its row count; only
+    the cut-off's own day is compared payment by payment. With one cut-off
+    per matter (``keys == ["matter_id"]``) the day rows are joined directly;
+    with many (one per promise) a running maximum over each matter's days
+    keeps the work linear. Duplicated payment rows do not change a maximum,
+    so raw feeds are fine.
     """
     keys = list(keys)
     out_keys = keys + (["matter_id"] if "matter_id" not in keys else [])
-    pays = (
-        payment_rows.where(F.col("matter_id").isNotNull())
-        .select("matter_id", "payment_ts", "amount", R.day_number("payment_ts").alias("_day"))
-    )
+    pays = _payments_by_day(payment_rows)
     cuts = cutoffs.select(*out_keys, "cutoff_ts", R.day_number("cutoff_ts").alias("_day"))
-
     daily = pays.groupBy("matter_id", "_day").agg(F.max("amount").alias("_amt"), F.max("payment_ts").alias("_ts"))
+
+    if out_keys == ["matter_id"]:
+        earlier = (
+            cuts.select("matter_id", F.col("_day").alias("_cut_day"))
+            .join(daily, "matter_id")
+            .where(F.col("_day") < F.col("_cut_day"))
+            .select("matter_id", F.col("_amt").alias("_a"), F.col("_ts").alias("_t"))
+        )
+        return _combine(earlier, _same_day_part(pays, cuts, out_keys), out_keys)
+
     marks = cuts.select("matter_id", "_day").distinct().select(
         "matter_id", "_day", F.lit(None).cast("decimal(18,2)").alias("_amt"),
         F.lit(None).cast("timestamp_ntz").alias("_ts"))
@@ -179,17 +211,7 @@ def previous_payments(payment_rows: DataFrame, cutoffs: DataFrame, keys: Sequenc
     )
     earlier = cuts.join(timeline, ["matter_id", "_day"]).select(
         *out_keys, F.col("_prior_amt").alias("_a"), F.col("_prior_ts").alias("_t"))
-    same_day = (
-        cuts.join(pays.withColumnRenamed("payment_ts", "_pts"), ["matter_id", "_day"])
-        .where(F.col("_pts") < F.col("cutoff_ts"))
-        .select(*out_keys, F.col("amount").alias("_a"), F.col("_pts").alias("_t"))
-    )
-    return (
-        earlier.unionByName(same_day)
-        .groupBy(*out_keys)
-        .agg(F.max("_a").alias("previous_amount"), F.max("_t").alias("previous_ts"))
-        .where(F.col("previous_amount").isNotNull())
-    )
+    return _combine(earlier, _same_day_part(pays, cuts, out_keys), out_keys)
 
 
 def batch_cutoffs(promises: DataFrame) -> DataFrame:

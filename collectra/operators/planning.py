@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 200_000
 
+# Outcome of the size check per (plan, limit), so one configuration table is
+# counted once per session rather than once per join that uses it.
+_checked: dict[tuple[int, int], bool] = {}
+
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``limit`` rows; otherwise return it unchanged."""
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    key = (df.semanticHash(), limit)
+    if key not in _checked:
+        _checked[key] = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if _checked[key] else df

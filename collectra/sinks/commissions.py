@@ -41,8 +41,9 @@ def write_commissions(spark: SparkSession, rows: DataFrame, path: str, first: da
                       when: datetime) -> None:
     """Store the rows of cycles ``first``..``last``, replacing exactly those cycles."""
     try:
-        rows = rows.select(*COLUMNS).where(F.col("cycle_date").between(first, last))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Computed once: the write and the list of cycles present both read the checkpoint.
+        rows = rows.select(*COLUMNS).where(F.col("cycle_date").between(first, last)).checkpoint(eager=True)
+        (rows.repartition("cycle_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("cycle_date").parquet(path))
         requested = {d.isoformat() for d in _days(first, last)}
         stored = {n.split("=", 1)[1] for n in files.list_names(spark, path) if n.startswith("cycle_date=")}

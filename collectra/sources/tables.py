@@ -20,11 +20,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows grow with the business; the others are small configuration.
+FACT_TABLES = ("promise_feed", "payment_feed", "matter_arrangements", "matter_balances", "ownership_ledger")
+
+
 def read_table(spark: SparkSession, name: str, root: str) -> DataFrame:
     """Scan one source table with its declared schema."""
     return spark.read.schema(schemas.SOURCE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than the cluster has.
+
+    A small table stored as one unsplittable file is read by one task, and
+    everything up to the next shuffle (filters, explodes, broadcast-join
+    probes, partial aggregates) would run in that task too. Large inputs
+    split into many scan tasks and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 @dataclass
 class Inputs:
     """Lazy bundle of the source and configuration tables under one root.
@@ -36,14 +52,19 @@ class Inputs:
     spark: SparkSession
     root: str
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    _spread: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
+        if name in FACT_TABLES:
+            if name not in self._spread:
+                self._spread[name] = spread(read_table(self.spark, name, self.root))
+            return self._spread[name]
         return read_table(self.spark, name, self.root)
 
     def with_table(self, name: str, df: DataFrame) -> "Inputs":
-        return Inputs(self.spark, self.root, {**self.overrides, name: df})
+        return Inputs(self.spark, self.root, {**self.overrides, name: df}, dict(self._spread))
 
     # Raw feeds, copies included. Aggregations that only take maxima or
     # minima can read these and skip a de-duplication shuffle.
