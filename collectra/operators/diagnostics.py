@@ -75,39 +75,56 @@ def agent_promise_outcomes(trace: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def contested_payments(ranked: DataFrame) -> DataFrame:
-    """Payments whose candidates belong to two or more agents: winner and best-ranked rival."""
-    top = ranked.where(F.col("candidate_rank") == 1).select(
-        "payment_id", F.col("user_id").alias("winner_user_id"), F.col("rule_score").alias("winner_score"))
-    rival = F.when(F.col("user_id") != F.col("winner_user_id"),
-                   F.struct(F.col("candidate_rank").alias("r"), F.col("user_id").alias("u"),
-                            F.col("rule_score").alias("s")))
-    return (
-        ranked.join(top, "payment_id")
-        .groupBy("payment_id", "winner_user_id", "winner_score")
-        .agg(F.count(F.lit(1)).alias("candidates"), F.count_distinct("user_id").alias("users"),
-             F.min(rival).alias("_rival"))
-        .where(F.col("users") >= 2)
-        .select("payment_id", "candidates", "users", "winner_user_id", "winner_score",
-                F.col("_rival.u").alias("runner_up_user_id"), F.col("_rival.s").alias("runner_up_score"),
-                F.col("_rival.r").cast("int").alias("runner_up_rank"))
-    )
-
-
-def tie_break_decided(ranked: DataFrame) -> DataFrame:
-    """Payments whose first two candidates tie on credit, score and priority; which key decided."""
-    cols = ["payment_id", "ptp_id", "user_id", "has_priority_credit", "rule_score", "priority", "ptp_ts", "rule_id"]
-    a = ranked.where(F.col("candidate_rank") == 1).select(*cols)
-    b = ranked.where(F.col("candidate_rank") == 2).select(
-        "payment_id", *[F.col(c).alias(f"b_{c}") for c in cols[1:]])
-    j = a.join(b, "payment_id").where(
-        (F.col("has_priority_credit") == F.col("b_has_priority_credit"))
-        & (F.col("rule_score") == F.col("b_rule_score")) & (F.col("priority") == F.col("b_priority")))
-    decided = (F.when(F.col("ptp_ts") != F.col("b_ptp_ts"), F.lit("ptp_ts"))
-               .when(F.col("ptp_id") != F.col("b_ptp_id"), F.lit("ptp_id"))
+def _winner_keys(candidates: DataFrame) -> DataFrame:
+    """Rank-1 candidate of each payment with its sort key, as a map-side-combinable aggregate."""
+    payload = F.struct("ptp_id", "rule_id", "user_id", "rule_score", "has_priority_credit", "priority", "ptp_ts")
+    return candidates.groupBy("payment_id").agg(
+        F.min_by(payload, M.rank_key()).alias("w"), F.min(M.rank_key()).alias("w_key"))
+
+
+def contested_payments(candidates: DataFrame) -> DataFrame:
+    """Payments whose candidates belong to two or more agents: winner and best-ranked rival.
+
+    All steps are aggregates per payment (combined map-side): the winner is
+    the minimum of the candidate order, the rival the minimum among
+    candidates of other agents, and the rival's rank is one plus the number
+    of candidates ordered before it.
+    """
+    top = _winner_keys(candidates)
+    j = candidates.withColumn("_key", M.rank_key()).join(top, "payment_id")
+    other = F.col("user_id") != F.col("w.user_id")
+    stats = j.groupBy("payment_id", "w").agg(
+        F.count(F.lit(1)).alias("candidates"), F.count_distinct("user_id").alias("users"),
+        F.min(F.when(other, F.struct(F.col("_key").alias("k"), F.col("user_id").alias("u"),
+                                     F.col("rule_score").alias("s")))).alias("_rival"))
+    contested = stats.where(F.col("users") >= 2)
+    ahead = (j.select("payment_id", "_key").join(contested.select("payment_id", "_rival"), "payment_id")
+             .groupBy("payment_id").agg(F.count_if(F.col("_key") < F.col("_rival.k")).alias("_ahead")))
+    return contested.join(ahead, "payment_id").select(
+        "payment_id", "candidates", "users", F.col("w.user_id").alias("winner_user_id"),
+        F.col("w.rule_score").alias("winner_score"), F.col("_rival.u").alias("runner_up_user_id"),
+        F.col("_rival.s").alias("runner_up_score"), (F.col("_ahead") + 1).cast("int").alias("runner_up_rank"))
+
+
+def tie_break_decided(candidates: DataFrame) -> DataFrame:
+    """Payments whose first two candidates tie on credit, score and priority; which key decided.
+
+    The second candidate is the minimum of the candidate order once the
+    winning row is left out, so no payment's candidates are gathered.
+    """
+    top = _winner_keys(candidates)
+    payload = F.struct("ptp_id", "rule_id", "user_id", "rule_score", "has_priority_credit", "priority", "ptp_ts")
+    second = (candidates.join(top.select("payment_id", "w_key"), "payment_id")
+              .where(M.rank_key() != F.col("w_key"))
+              .groupBy("payment_id").agg(F.min_by(payload, M.rank_key()).alias("b")))
+    j = top.join(second, "payment_id").where(
+        (F.col("w.has_priority_credit") == F.col("b.has_priority_credit"))
+        & (F.col("w.rule_score") == F.col("b.rule_score")) & (F.col("w.priority") == F.col("b.priority")))
+    decided = (F.when(F.col("w.ptp_ts") != F.col("b.ptp_ts"), F.lit("ptp_ts"))
+               .when(F.col("w.ptp_id") != F.col("b.ptp_id"), F.lit("ptp_id"))
                .otherwise(F.lit("rule_id")))
-    return j.select("payment_id", F.col("ptp_id").alias("winner_ptp_id"), F.col("b_ptp_id").alias("runner_up_ptp_id"),
-                    decided.alias("decided_by"), (F.col("user_id") == F.col("b_user_id")).alias("same_user"))
+    return j.select("payment_id", F.col("w.ptp_id").alias("winner_ptp_id"), F.col("b.ptp_id").alias("runner_up_ptp_id"),
+                    decided.alias("decided_by"), (F.col("w.user_id") == F.col("b.user_id")).alias("same_user"))
 
 
 def winning_rule_counts(rules: DataFrame, candidates: DataFrame, winners: DataFrame) -> DataFrame:

@@ -48,12 +48,12 @@ def agent_promise_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def contested_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payments that promises of several agents compete for, with the winner and best rival."""
-    return D.contested_payments(M.rank_candidates(candidates(Inputs(spark, root))))
+    return D.contested_payments(candidates(Inputs(spark, root)))
 
 
 def tie_break_decided_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payments decided only by the tie-break after credit, score and priority."""
-    return D.tie_break_decided(M.rank_candidates(candidates(Inputs(spark, root))))
+    return D.tie_break_decided(candidates(Inputs(spark, root)))
 
 
 def winning_rule_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ def sequential(i: Inputs, days):
     batches = RP.load_day_batches(i.promise_rows)
     ledger = i.ledger.select(*LEDGER_COLUMNS)
     history = []
+    writes = []
     for d in days:
         as_of = datetime(d.year, d.month, d.day) + timedelta(days=1)
         settings = OwnershipSettings(as_of=as_of)
@@ -29,10 +30,18 @@ def sequential(i: Inputs, days):
         frame = L.merge_frame(ledger, w).checkpoint()
         history.append(L.ownership_history(L.ownership_changes(frame), as_of))
         ledger = L.merged_ledger(frame)
-    out = history[0]
-    for h in history[1:]:
-        out = out.unionByName(h)
-    return ledger, out
+        touched = L.touched_payments(i.payments.where(F.col("loaded_ts") < R.ts_lit(as_of)), batch)
+        writes.append(L.owner_columns(touched, ledger, i.balances).select(
+            F.lit(d).alias("batch_date"), "payment_id", "owner_user_id", "commissionable_amount").checkpoint())
+    out, wb = history[0], writes[0]
+    for h, w in zip(history[1:], writes[1:]):
+        out, wb = out.unionByName(h), wb.unionByName(w)
+    return ledger, out, wb
+
+
+def latest_write(df):
+    best = F.max_by(F.struct("owner_user_id", "commissionable_amount"), F.col("batch_date"))
+    return df.groupBy("payment_id").agg(best.alias("w")).select("payment_id", "w.*")
 
 
 def test_replay_equals_day_by_day_runs(spark, data_dir):
@@ -43,9 +52,10 @@ def test_replay_equals_day_by_day_runs(spark, data_dir):
     days = [r["batch_date"] for r in counts[:6]]
     chunk = batches.where(F.col("batch_date").isin(days))
     result = RP.replay(i, chunk, i.ledger)
-    ledger, history = sequential(i, days)
+    ledger, history, writes = sequential(i, days)
     assert rows_of(result.ledger.select(*LEDGER_COLUMNS)) == rows_of(ledger)
     assert rows_of(result.history.select(*HISTORY_COLUMNS)) == rows_of(history.select(*HISTORY_COLUMNS))
+    assert rows_of(latest_write(result.payments)) == rows_of(latest_write(writes))
 
 
 def test_fold_of_one_batch_equals_merge(spark, data_dir):
