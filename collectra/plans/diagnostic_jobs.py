@@ -144,7 +144,12 @@ def ingest_matter_arrangements(spark: SparkSession, root: str) -> DataFrame:
 
 def load_ownership_configuration(spark: SparkSession, root: str) -> DataFrame:
     """Validated configuration: one resolved row per rule; any violation fails the run."""
-    i = Inputs(spark, root)
+    from collectra.sources.seeds import read_with_defaults
+    from collectra.sources.tables import table_path
+
+    tables = {name: read_with_defaults(spark, name, table_path(root, name), DEFAULT.as_of)
+              for name in ("method_categories", "method_mappings", "ownership_rules")}
+    i = Inputs(spark, root, tables)
     problems = [r["problem"] for r in Q.configuration_problems(i.categories, i.mappings, i.rules).limit(20).collect()]
     if problems:
         raise Q.ConfigurationError("; ".join(problems))
