@@ -8,7 +8,7 @@ filter and joined back; the rate lookup is resolved once per distinct
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +36,11 @@ def owned_payments(payments: DataFrame, ledger: DataFrame, balances: DataFrame,
 def cycle_payments(owned: DataFrame, first_cycle: date, last_cycle: date | None = None) -> DataFrame:
     """Owned payments paid on a cycle day (or on any day of a range), with their ``cycle_date``."""
     last = last_cycle or first_cycle
-    day = F.to_date("payment_ts")
-    return owned.where((day >= R.date_lit(first_cycle)) & (day <= R.date_lit(last))).withColumn("cycle_date", day)
+    start = datetime(first_cycle.year, first_cycle.month, first_cycle.day)
+    end = datetime(last.year, last.month, last.day) + timedelta(days=1)
+    # A plain timestamp range (not a function of the column) reaches the Parquet scan as a pushed filter.
+    in_range = (F.col("payment_ts") >= R.ts_lit(start)) & (F.col("payment_ts") < R.ts_lit(end))
+    return owned.where(in_range).withColumn("cycle_date", F.to_date("payment_ts"))
 
 
 def classify_ledger_method(cycle: DataFrame, lookup: DataFrame) -> DataFrame:

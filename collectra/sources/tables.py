@@ -76,15 +76,18 @@ class Inputs:
     def payment_rows(self) -> DataFrame:
         return self.table("payment_feed")
 
+    # Exact repeats count once. Re-delivered copies are identical in every
+    # column, so this is one row per key; grouping on every column (rather
+    # than on the key) lets filters on any column pass below it to the scan.
     @cached_property
     def promises(self) -> DataFrame:
-        """One row per promise; re-delivered copies are identical, so the key decides."""
-        return self.promise_rows.dropDuplicates(["ptp_id"])
+        """One row per promise (the free-text note is not read)."""
+        return self.promise_rows.distinct()
 
     @cached_property
     def payments(self) -> DataFrame:
-        """One row per payment; re-delivered copies are identical, so the key decides."""
-        return self.payment_rows.dropDuplicates(["payment_id"])
+        """One row per payment."""
+        return self.payment_rows.distinct()
 
     @property
     def arrangements(self) -> DataFrame:
