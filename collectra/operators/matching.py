@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collectra.functions import rules as R
-from collectra.operators.planning import broadcast_if_small
+from collectra.operators.planning import broadcast_if_small, number_within
 from collectra.settings import SCOPE_BATCH, SCOPE_PROMISE, OwnershipSettings
 
 WINNER_COLUMNS = [
@@ -309,10 +309,13 @@ def rank_order() -> list[Column]:
             F.col("ptp_ts").asc(), F.col("ptp_id").asc(), F.col("rule_id").asc()]
 
 
-def rank_candidates(candidates: DataFrame, keys: Sequence[str] = ("payment_id",)) -> DataFrame:
-    """Number each payment's candidates 1, 2, ... in ranking order."""
-    w = Window.partitionBy(*keys).orderBy(*rank_order())
-    return candidates.withColumn("candidate_rank", F.row_number().over(w))
+def rank_candidates(candidates: DataFrame) -> DataFrame:
+    """Number each payment's candidates 1, 2, ... in ranking order.
+
+    A payment contested by very many promises is split across tasks (see
+    ``planning.number_within``) rather than ranked inside one window group.
+    """
+    return number_within(candidates, "payment_id", rank_order(), "candidate_rank")
 
 
 def pick_owner(candidates: DataFrame, keys: Sequence[str] = ("payment_id",)) -> DataFrame:

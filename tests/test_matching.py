@@ -120,3 +120,18 @@ def test_no_python_udf_or_cartesian_product_in_plan(spark, data_dir):
         .queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_numbering_splits_a_large_group_and_matches_a_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from collectra.operators.planning import number_within
+
+    # One dominant group (a third of the rows and more) and many small ones.
+    df = spark.range(3000).select(
+        F.when(F.col("id") < 1200, F.lit(0)).otherwise(F.col("id") % 97).alias("g"),
+        ((F.col("id") * 7919) % 3001).alias("k"), F.col("id").alias("tie"))
+    got = number_within(df, "g", [F.col("k").asc(), F.col("tie").asc()], "n", partitions=16)
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("k", "tie")))
+    assert sorted(got.collect()) == sorted(want.collect())
