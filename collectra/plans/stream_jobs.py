@@ -66,3 +66,56 @@ def stream_payment_ingest(spark: SparkSession, root: str) -> DataFrame:
     for q in PS.start_payment_ingest(PS.payment_stream_source(spark, root), f"{folder}/out", f"{folder}/checkpoint"):
         q.awaitTermination()
     return PS.read_clean_payments(spark, f"{folder}/out")
+
+
+def daily_ownership_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per load day of the daily replay: new promises, payments won, and ledger changes by reason.
+
+    A monitoring view of the daily ownership runs: how much each day's batch
+    decided and how much of it overturned earlier owners.
+    """
+    i = Inputs(spark, root)
+    batches = RP.load_day_batches(i.promise_rows)
+    result = RP.replay(i, batches, i.ledger, DEFAULT)
+    promises = batches.groupBy("batch_date").agg(F.count(F.lit(1)).alias("promises"))
+    won = result.winners.groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("payments_won"),
+        F.count_if(F.col("has_priority_credit")).alias("credit_wins"))
+    changes = (
+        result.history.withColumn("batch_date", F.date_sub(F.to_date("modified_ts"), 1))
+        .groupBy("batch_date").agg(
+            F.count_if(F.col("action") == "INSERT").alias("inserted"),
+            F.count_if(F.col("action") == "UPDATE").alias("updated"),
+            F.count_if((F.col("action") == "UPDATE") & (F.col("previous_user_id") != F.col("new_user_id")))
+            .alias("owner_changes"),
+            F.count_if(F.col("reason") == L.REASON_CREDIT).alias("priority_credit"),
+            F.count_if(F.col("reason") == L.REASON_HIGHER).alias("higher_priority"),
+            F.count_if(F.col("reason") == L.REASON_REASSIGNED).alias("reassigned"))
+    )
+    counts = ["payments_won", "credit_wins", "inserted", "updated", "owner_changes", "priority_credit",
+              "higher_priority", "reassigned"]
+    return promises.join(won, "batch_date", "left").join(changes, "batch_date", "left").select(
+        "batch_date", "promises", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def ledger_version_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment changed by the daily replay: do its audit rows carry consecutive versions
+    from the stored version up to the final ledger's version?"""
+    i = Inputs(spark, root)
+    result = daily_replay(i)
+    per_payment = result.history.groupBy("payment_id").agg(
+        F.count(F.lit(1)).alias("history_rows"),
+        F.min("process_version").alias("first_version"),
+        F.max("process_version").alias("last_version"),
+        F.count_distinct("process_version").alias("_distinct"))
+    stored = i.ledger.select("payment_id", F.col("process_version").alias("stored_version"))
+    final = result.ledger.select("payment_id", F.col("process_version").alias("final_version"))
+    j = per_payment.join(stored, "payment_id", "left").join(final, "payment_id", "left")
+    start = F.coalesce(F.col("stored_version"), F.lit(0)) + 1
+    consistent = (
+        (F.col("first_version") == start) & (F.col("last_version") == F.col("final_version"))
+        & (F.col("_distinct") == F.col("history_rows"))
+        & (F.col("last_version") - F.col("first_version") + 1 == F.col("history_rows"))
+    )
+    return j.select("payment_id", "stored_version", "final_version", "history_rows",
+                    F.coalesce(consistent, F.lit(False)).alias("consistent"))
