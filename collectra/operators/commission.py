@@ -129,3 +129,20 @@ def commission_frame(cycle: DataFrame, first_flags: DataFrame, rates: DataFrame,
         "cycle_date",
         raw.alias("uncapped"),
     )
+
+
+def calculate_commission(payments: DataFrame, ledger: DataFrame, balances: DataFrame, lookup: DataFrame,
+                         rates: DataFrame, settings: CommissionSettings = CommissionSettings(),
+                         first_cycle: date | None = None, last_cycle: date | None = None,
+                         balance_cap_days: int = 30) -> DataFrame:
+    """Commission rows of the cycles ``first_cycle``..``last_cycle`` for owners in ``ledger``.
+
+    The cycle defaults to the day before the run date; a range computes every
+    daily cycle in one job, each payment at the rate in force on its own day.
+    First-payment flags always look at the whole payment history.
+    """
+    first = first_cycle or settings.default_cycle
+    last = last_cycle or first
+    owned = owned_payments(payments, ledger, balances, balance_cap_days)
+    cycle = classify_ledger_method(cycle_payments(owned, first, last), lookup)
+    return commission_frame(cycle, first_payment_flags(payments), rates, settings)

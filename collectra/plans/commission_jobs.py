@@ -34,8 +34,9 @@ def owned(inputs: Inputs) -> DataFrame:
 def commission_rows(inputs: Inputs, first: date, last: date,
                     settings: CommissionSettings = COMMISSION) -> DataFrame:
     """Commission rows of every cycle in ``first``..``last``, each at its own payment date's rate."""
-    cycle = C.classify_ledger_method(C.cycle_payments(owned(inputs), first, last), inputs.method_lookup)
-    return C.commission_frame(cycle, C.first_payment_flags(inputs.payments), inputs.rates, settings)
+    ledger = L.merged_ledger(merged(inputs, OWNERSHIP))
+    return C.calculate_commission(inputs.payments, ledger, inputs.balances, inputs.method_lookup, inputs.rates,
+                                  settings, first, last, OWNERSHIP.balance_cap_days)
 
 
 def range_rows(inputs: Inputs) -> DataFrame:
