@@ -264,24 +264,25 @@ def candidate_frame(batch_promises: DataFrame, payment_rows: DataFrame, arrangem
 
     Promises that can never score (null settlement flag, no promised
     amount) are dropped before the window join; they would fail the rule
-    or amount test anyway.
+    or amount test anyway. The payment-increase yardstick is attached to the
+    promises before the window join (both are keyed by matter, so this join
+    reuses the eligibility shuffle) instead of to the larger candidate set.
     """
     eligible = eligible_promises(batch_promises, arrangements, settings).where(
         F.col("is_settlement").isNotNull()
         & (F.col("first_payment").isNotNull() | F.col("monthly_amount").isNotNull()))
-    classified = classify_promises(eligible, lookup)
-    pairs = window_join(classified, payment_rows, settings).where(meets_amount(settings))
-    scored = match_rules(pairs, rules)
     if settings.previous_scope == SCOPE_PROMISE:
         prev = previous_payment_amounts_per_promise(batch_promises, payment_rows).select("ptp_id", "previous_amount")
-        scored = scored.join(prev, "ptp_id", "left")
+        eligible = eligible.join(prev, "ptp_id", "left")
     elif settings.previous_scope == SCOPE_BATCH:
         prev = previous_payments(payment_rows, batch_cutoffs(batch_promises), ["matter_id"]).select(
             "matter_id", "previous_amount")
-        scored = scored.join(prev, "matter_id", "left")
+        eligible = eligible.join(prev, "matter_id", "left")
     else:
         raise ValueError(f"unknown previous_scope {settings.previous_scope!r}")
-    return with_priority_credit(scored, settings)
+    classified = classify_promises(eligible, lookup)
+    pairs = window_join(classified, payment_rows, settings).where(meets_amount(settings))
+    return with_priority_credit(match_rules(pairs, rules), settings)
 
 
 def rule_candidates(batch_promises: DataFrame, payments: DataFrame, arrangements: DataFrame,
