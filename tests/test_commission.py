@@ -74,3 +74,38 @@ def test_cycle_store_replaces_and_clears_requested_cycles(spark, scratch):
     write_commissions(spark, rows([d1, d1]), path, d1, d2, when)
     got = sorted(r["cycle_date"] for r in read_commissions(spark, path).collect())
     assert got == [d1, d1, d3]
+
+
+def test_failed_cycle_write_stores_nothing_and_logs_one_row(spark, scratch):
+    import pytest
+
+    path = os.path.join(scratch, "commissions")
+    d = date(2025, 6, 30)
+    # A result whose commission fails at run time.
+    broken = spark.createDataFrame([(1, 1, 7, datetime(2025, 6, 30, 9), Decimal("1.00"), Decimal("1.00"), None, True,
+                                     False, None, None, None, None, datetime(2025, 7, 1), d)],
+                                   "payment_id bigint, user_id bigint, client_id bigint, payment_ts timestamp_ntz, "
+                                   "payment_amount decimal(18,2), commissionable_amount decimal(18,2), "
+                                   "base_rate decimal(5,4), is_first_payment boolean, is_debit_order boolean, "
+                                   "activation_multiplier decimal(5,2), debit_order_multiplier decimal(5,2), "
+                                   "final_rate decimal(5,4), commission decimal(18,2), calculated_ts timestamp_ntz, "
+                                   "cycle_date date").withColumn(
+        "commission", F.raise_error(F.lit("rate service down")).cast("decimal(18,2)"))
+    with pytest.raises(Exception):
+        write_commissions(spark, broken, path, d, d, datetime(2025, 7, 1))
+    written = [n for n in os.listdir(path) if n.startswith("cycle_date=")] if os.path.isdir(path) else []
+    assert written == []
+    errors = spark.read.parquet(os.path.join(path, "_errors"))
+    assert errors.count() == 1 and errors.first()["ptp_id"] is None
+
+
+def test_commission_never_exceeds_cap_and_rateless_rows_stay(spark, data_dir):
+    from collectra.plans import commission_jobs
+    from collectra.sources.tables import Inputs
+
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    rows = commission_jobs.range_rows(i)
+    assert rows.where(F.col("commission") > 2000).count() == 0
+    rateless = rows.where(F.col("base_rate").isNull())
+    assert rateless.where(F.col("commission").isNotNull() | F.col("final_rate").isNotNull()).count() == 0
+    assert rows.count() == rows.select("payment_id").distinct().count()

@@ -135,3 +135,20 @@ def test_numbering_splits_a_large_group_and_matches_a_window(spark):
     got = number_within(df, "g", [F.col("k").asc(), F.col("tie").asc()], "n", partitions=16)
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("k", "tie")))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_winners_do_not_depend_on_partition_count(spark, data_dir):
+    import os
+    from collectra.plans import ownership_jobs
+    from oracle import rows_of
+
+    root = os.path.join(data_dir, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        three = rows_of(ownership_jobs.payment_owner_winners(spark, root))
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        seventeen = rows_of(ownership_jobs.payment_owner_winners(spark, root))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert three == seventeen and len(three) > 0
