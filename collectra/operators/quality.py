@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collectra.functions import rules as R
+from collectra.operators.planning import broadcast_if_small
 
 # Key column and required columns of each source table.
 KEYS = {
@@ -124,7 +125,7 @@ def ledger_integrity_issues(ledger: DataFrame, payments: DataFrame, rules: DataF
                                     F.col("payment_ts").alias("_p_ts"), F.lit(True).alias("_p")), "payment_id", "left")
         .join(rules.select("rule_id", F.col("rule_score").alias("_r_score"), F.lit(True).alias("_r")), "rule_id", "left")
         .withColumn("_mk", R.method_key("payment_method"))
-        .join(F.broadcast(keys), "_mk", "left")
+        .join(broadcast_if_small(keys), "_mk", "left")
     )
     p = F.col("_p").isNotNull()
     r = F.col("_r").isNotNull()

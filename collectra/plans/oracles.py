@@ -27,10 +27,18 @@ TAKEOVER = {
 }
 
 
+# Which promises form the batch in the shared candidate prelude.
+BATCH = {
+    "all": "",
+    "recent": "WHERE ptp_ts >= TIMESTAMP '2025-06-01 00:00:00'",
+}
+
+
 def _expand(prelude: str, args: list[str]) -> str:
     text = _read(prelude)
-    if prelude == "_candidates" and args:
-        text = text.replace("__PREVIOUS__", PREVIOUS_AMOUNT[args[0]])
+    if prelude == "_candidates":
+        text = text.replace("__PREVIOUS__", PREVIOUS_AMOUNT[args[0] if args else "batch"])
+        text = text.replace("__PROMISE_FILTER__", BATCH[args[1] if len(args) > 1 else "all"])
     if prelude == "_merge" and args:
         text = text.replace("__TAKEOVER__", TAKEOVER[args[0]])
     if prelude == "_commission" and args:

@@ -1,7 +1,7 @@
 -- Shared prelude (not a query): scored candidates of one batch of all distinct promises.
 WITH promises AS (
     SELECT DISTINCT ptp_id, matter_id, ptp_ts, payment_method, first_payment, monthly_amount, is_settlement, user_id
-    FROM promise_feed
+    FROM promise_feed __PROMISE_FILTER__
 ), payments AS (
     SELECT DISTINCT * FROM payment_feed
 ), lookup AS (
