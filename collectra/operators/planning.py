@@ -37,14 +37,16 @@ def number_within(df: DataFrame, group: str, order: list, name: str, partitions:
     """
     from pyspark.sql import Window
 
+    from collectra.session import checkpointed
+
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group)] + list(order)
     placed = (
         df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    placed = checkpointed(placed)
     counts = placed.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

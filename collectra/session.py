@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at any scale: adaptive execution re-plans joins from
 # run-time sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -50,3 +50,13 @@ def storage_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the storage root for one run of ``job``."""
     return f"{storage_root(spark)}/collectra/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the cluster's checkpoint folder and cut its lineage.
+
+    Used where one result feeds several outputs, or where a recomputation
+    after a lost executor must see exactly the same rows.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)

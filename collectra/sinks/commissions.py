@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from collectra.sinks import files
 from collectra.sinks.store import error_rows
 from collectra.sources import schemas
+from collectra.session import checkpointed
 
 COMMISSION_SCHEMA = T.StructType([
     T.StructField("payment_id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -42,7 +43,7 @@ def write_commissions(spark: SparkSession, rows: DataFrame, path: str, first: da
     """Store the rows of cycles ``first``..``last``, replacing exactly those cycles."""
     try:
         # Computed once: the write and the list of cycles present both read the checkpoint.
-        rows = rows.select(*COLUMNS).where(F.col("cycle_date").between(first, last)).checkpoint(eager=True)
+        rows = checkpointed(rows.select(*COLUMNS).where(F.col("cycle_date").between(first, last)))
         (rows.repartition("cycle_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("cycle_date").parquet(path))
         requested = {d.isoformat() for d in _days(first, last)}
