@@ -8,7 +8,6 @@ the result DataFrame without collecting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from collectra.operators import matching as M
 from collectra.settings import SCOPE_PROMISE, OwnershipSettings
