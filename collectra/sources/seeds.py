@@ -1,6 +1,6 @@
 """Starting configuration for a new deployment, and defaults for omitted columns.
 
-The seed rows are the original business configuration: five method
+The seed rows are the standard business configuration: five method
 categories, twenty-one method names and thirteen scored rules. Deployments
 usually keep their own configuration tables; these seeds give a working
 configuration to start from and are never mixed into tables that exist.
@@ -29,7 +29,7 @@ SEED_CATEGORIES = [
 ]
 IMMEDIATE_CREDIT_CATEGORIES = {3}
 
-# Seed method names and their category, in the original order.
+# Seed method names and their category.
 SEED_METHODS = [
     ("DebiCheck Realtime Delayed", 1),
     ("DebiCheck Batched", 1),
@@ -54,7 +54,7 @@ SEED_METHODS = [
     ("Ziyabuya", 5),
 ]
 
-# Seed rules in the original order (rule ids 1..13):
+# Seed rules, numbered 1..13 in this order:
 # (rule_name, category_id, min_amount, max_amount, is_settlement, rule_score).
 SEED_RULES = [
     ("DebiCheck Settlement", 1, None, None, True, 100),
