@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collectra.functions import rules as R
@@ -74,17 +75,42 @@ def unmapped_methods(promises: DataFrame, mappings: DataFrame) -> DataFrame:
     )
 
 
+def _month(col: str) -> Column:
+    return F.trunc(F.col(col), "month")
+
+
 def rate_period_conflicts(rates: DataFrame) -> DataFrame:
-    """Pairs of one client's distinct rate rows whose inclusive ranges share a day (null end is open)."""
-    r = rates.distinct()
-    order = F.struct("from_date", F.coalesce("to_date", F.lit("9999-12-31").cast("date")).alias("t"),
-                     F.col("to_date").isNull().alias("open"), "agent_rate")
-    r = r.withColumn("_o", order)
-    a, b = r.alias("a"), r.alias("b")
+    """Pairs of one client's distinct rate rows whose inclusive ranges share a day (null end is open).
+
+    Two periods overlap exactly when the later-starting one begins inside
+    the earlier one. Each period is spread over the calendar months it
+    covers (an open end is clipped at the latest start in the table, after
+    which no period begins) and joined with the month of every other
+    period's start, so the work follows the overlaps found instead of all
+    pairs of a client's periods.
+    """
+    r = rates.distinct().withColumn(
+        "_o", F.struct("from_date", F.coalesce("to_date", F.lit("9999-12-31").cast("date")).alias("t"),
+                       F.col("to_date").isNull().alias("open"), "agent_rate"))
+    last_start = r.agg(F.max("from_date")).first()[0]
+    if last_start is None:
+        last_start = R.date_lit(date(1970, 1, 1))
+    else:
+        last_start = R.date_lit(last_start)
+    covering = (
+        r.withColumn("_until", F.least(F.coalesce("to_date", last_start), last_start))
+        .where(F.col("_until") >= F.col("from_date"))
+        .withColumn("_month", F.explode(F.sequence(_month("from_date"), _month("_until"),
+                                                    F.expr("INTERVAL 1 MONTH"))))
+        .drop("_until")
+    )
+    starts = r.withColumn("_month", _month("from_date"))
+    a, b = covering.alias("a"), starts.alias("b")
     far = F.lit("9999-12-31").cast("date")
     cond = (
-        (F.col("a.client_id") == F.col("b.client_id")) & (F.col("a._o") < F.col("b._o"))
-        & (F.col("a.from_date") <= F.coalesce(F.col("b.to_date"), far))
+        (F.col("a.client_id") == F.col("b.client_id")) & (F.col("a._month") == F.col("b._month"))
+        & (F.col("a._o") < F.col("b._o"))
+        & (F.col("a.from_date") <= F.col("b.from_date"))
         & (F.col("b.from_date") <= F.coalesce(F.col("a.to_date"), far))
     )
     j = a.join(b, cond)
