@@ -63,8 +63,8 @@ def stream_promise_ownership(spark: SparkSession, root: str) -> DataFrame:
 def stream_payment_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the payment feed into the clean payment table; returns the table after the feed is consumed."""
     folder = run_folder(spark, "payment_stream")
-    for q in PS.start_payment_ingest(PS.payment_stream_source(spark, root), f"{folder}/out", f"{folder}/checkpoint"):
-        q.awaitTermination()
+    PS.start_payment_ingest(PS.payment_stream_source(spark, root), f"{folder}/out",
+                            f"{folder}/checkpoint").awaitTermination()
     return PS.read_clean_payments(spark, f"{folder}/out")
 
 

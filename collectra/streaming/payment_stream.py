@@ -28,26 +28,35 @@ def payment_stream_source(spark: SparkSession, root: str, max_files: int | None
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
-def start_payment_ingest(source: DataFrame, out_path: str, checkpoint: str):
-    """Start the ingest; ``out_path`` receives ``clean/`` and ``set_aside/`` per epoch."""
+def start_payment_ingest(source: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
+    """Start the ingest; ``out_path`` receives ``clean/`` and ``set_aside/`` per epoch.
+
+    One query reads the source once. Valid rows are de-duplicated on their
+    payment id; set-aside rows on their whole content (exact copies count
+    once), so both kinds share one streaming de-duplication.
+    """
     valid = F.lit(True)
     for c in REQUIRED:
         valid = valid & F.col(c).isNotNull()
-    tagged = source.withColumn("_valid", valid)
-    deduped = tagged.where(F.col("_valid")).dropDuplicates(["payment_id"]).drop("_valid")
-    aside = tagged.where(~F.col("_valid")).drop("_valid")
-
-    def write_clean(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_path}/clean/epoch={epoch_id}")
+    content = F.xxhash64(*[F.col(c) for c in schemas.PAYMENT_COLUMNS]).cast("string")
+    keyed = source.withColumn("_valid", valid).withColumn(
+        "_key", F.when(F.col("_valid"), F.concat(F.lit("id:"), F.col("payment_id").cast("string")))
+        .otherwise(F.concat(F.lit("row:"), content)))
+    deduped = keyed.dropDuplicates(["_key"])
 
-    def write_aside(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_path}/set_aside/epoch={epoch_id}")
+    def write(df: DataFrame, epoch_id: int) -> None:
+        # Two outputs from one micro-batch: keep it for the two writes only.
+        df.persist()
+        try:
+            df.where(F.col("_valid")).drop("_valid", "_key").write.mode("overwrite").parquet(
+                f"{out_path}/clean/epoch={epoch_id}")
+            df.where(~F.col("_valid")).drop("_valid", "_key").write.mode("overwrite").parquet(
+                f"{out_path}/set_aside/epoch={epoch_id}")
+        finally:
+            df.unpersist()
 
-    q1 = (deduped.writeStream.foreachBatch(write_clean).option("checkpointLocation", f"{checkpoint}/clean")
-          .trigger(availableNow=True).start())
-    q2 = (aside.writeStream.foreachBatch(write_aside).option("checkpointLocation", f"{checkpoint}/set_aside")
-          .trigger(availableNow=True).start())
-    return q1, q2
+    return (deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_clean_payments(spark: SparkSession, out_path: str) -> DataFrame:

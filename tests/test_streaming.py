@@ -56,14 +56,12 @@ def test_payment_stream_restart_drops_repeats(spark, data_dir, scratch):
     feed = f"{scratch}/feed"
     os.makedirs(feed)
     os.link(files[0], os.path.join(feed, "a.parquet"))
-    for q in PS.start_payment_ingest(spark.readStream.schema(schemas.PAYMENT_FEED).parquet(feed),
-                                     f"{scratch}/out", f"{scratch}/ck"):
-        q.awaitTermination()
+    PS.start_payment_ingest(spark.readStream.schema(schemas.PAYMENT_FEED).parquet(feed),
+                            f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     for n, f in enumerate(files[1:]):
         os.link(f, os.path.join(feed, f"b{n}.parquet"))
-    for q in PS.start_payment_ingest(spark.readStream.schema(schemas.PAYMENT_FEED).parquet(feed),
-                                     f"{scratch}/out", f"{scratch}/ck"):
-        q.awaitTermination()
+    PS.start_payment_ingest(spark.readStream.schema(schemas.PAYMENT_FEED).parquet(feed),
+                            f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     got = PS.read_clean_payments(spark, f"{scratch}/out")
     valid = raw.where(F.col("loaded_ts").isNotNull() & F.col("payment_id").isNotNull()
                       & F.col("payment_ts").isNotNull() & F.col("amount").isNotNull())
