@@ -35,15 +35,17 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for job outputs and lineage cuts: the cluster's checkpoint directory.
 
-    Read from the session; only when it is unset (a local run) is a fresh
-    local folder taken and registered as the checkpoint directory.
+    Read from the session (``spark.checkpoint.dir``, else the context's
+    checkpoint directory); only when neither is set (a local run) is a fresh
+    local folder taken. The context is given a checkpoint directory if it
+    has none, so ``DataFrame.checkpoint`` works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="collectra-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
