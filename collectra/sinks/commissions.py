@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +19,6 @@ from pyspark.sql import types as T
 from collectra.sinks import files
 from collectra.sinks.store import error_rows
 from collectra.sources import schemas
-from collectra.session import checkpointed
 
 COMMISSION_SCHEMA = T.StructType([
     T.StructField("payment_id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -41,9 +41,10 @@ def _days(first: date, last: date) -> list[date]:
 def write_commissions(spark: SparkSession, rows: DataFrame, path: str, first: date, last: date,
                       when: datetime) -> None:
     """Store the rows of cycles ``first``..``last``, replacing exactly those cycles."""
+    # Computed once for the write and the list of cycles present. The plan is
+    # deterministic, so a lost cached block is recomputed to the same rows.
+    rows = rows.select(*COLUMNS).where(F.col("cycle_date").between(first, last)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Computed once: the write and the list of cycles present both read the checkpoint.
-        rows = checkpointed(rows.select(*COLUMNS).where(F.col("cycle_date").between(first, last)))
         (rows.repartition("cycle_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("cycle_date").parquet(path))
         requested = {d.isoformat() for d in _days(first, last)}
@@ -58,6 +59,8 @@ def write_commissions(spark: SparkSession, rows: DataFrame, path: str, first: da
                 f"{path}/_errors")
         finally:
             raise exc
+    finally:
+        rows.unpersist()
 
 
 def read_commissions(spark: SparkSession, path: str) -> DataFrame:
