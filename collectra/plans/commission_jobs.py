@@ -148,3 +148,25 @@ def stale_method_bonus_impact(spark: SparkSession, root: str) -> DataFrame:
         "payment_id", "user_id", "cycle_date", F.col("is_debit_order").alias("stored_debit_order"),
         "winner_debit_order", "commission", alt.alias("commission_with_winner_method"),
         (alt - F.col("commission")).cast("decimal(19,2)").alias("difference"))
+
+
+def open_ended_rate_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Commission rows without a rate whose client has an open-ended rate period in force.
+
+    The rate lookup only applies periods with an end date, so a client whose
+    current rate was entered without one earns nothing; this lists those
+    payments with the open-ended rate that would apply (latest start, then
+    highest rate), so the rate table can be corrected.
+    """
+    i = Inputs(spark, root)
+    missing = range_rows(i).where(F.col("base_rate").isNull() & F.col("client_id").isNotNull())
+    days = missing.select("client_id", "cycle_date").distinct()
+    open_rates = i.rates.distinct().where(F.col("to_date").isNull())
+    best = F.max_by(F.struct("agent_rate", "from_date"), F.struct("from_date", "agent_rate"))
+    applicable = (
+        days.join(open_rates, "client_id").where(F.col("from_date") <= F.col("cycle_date"))
+        .groupBy("client_id", "cycle_date").agg(best.alias("_r"))
+    )
+    return missing.join(applicable, ["client_id", "cycle_date"]).select(
+        "payment_id", "user_id", "client_id", "cycle_date", "commissionable_amount",
+        F.col("_r.agent_rate").alias("open_rate"), F.col("_r.from_date").alias("open_from"))
