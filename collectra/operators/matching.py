@@ -2,10 +2,9 @@
 
 Pipeline of one ownership batch::
 
-    arrangements -> eligible matters -> eligible promises -> method category
-    -> window join with payments (same matter, 30 days, 80% of a promised amount)
-    -> scored rules -> previous-payment yardstick -> priority credit
-    -> rank per payment -> winner
+    arrangements -> eligible matters -> eligible promises (+ previous-payment yardstick)
+    -> method category -> window join with payments (same matter, 30 days,
+    80% of a promised amount) -> scored rules -> priority credit -> winner per payment
 
 Scale notes. The window join keys on (matter, time bucket): each promise is
 repeated over the few buckets its window touches, so a matter with a huge
@@ -288,6 +287,7 @@ def candidate_frame(batch_promises: DataFrame, payment_rows: DataFrame, arrangem
 def rule_candidates(batch_promises: DataFrame, payments: DataFrame, arrangements: DataFrame,
                     lookup: DataFrame, rules: DataFrame,
                     settings: OwnershipSettings = OwnershipSettings()) -> DataFrame:
+    """One row per (payment, promise, fitting rule) with the ranking inputs and credit flags."""
     return candidate_frame(batch_promises, payments, arrangements, lookup, rules, settings).select(*CANDIDATE_COLUMNS)
 
 
