@@ -56,6 +56,10 @@ def test_replay_equals_day_by_day_runs(spark, data_dir):
     assert rows_of(result.ledger.select(*LEDGER_COLUMNS)) == rows_of(ledger)
     assert rows_of(result.history.select(*HISTORY_COLUMNS)) == rows_of(history.select(*HISTORY_COLUMNS))
     assert rows_of(latest_write(result.payments)) == rows_of(latest_write(writes))
+    # Every write the replay emits equals the day-by-day write of that payment in that batch.
+    keys = ["batch_date", "payment_id"]
+    mine = result.payments.select(*keys, "owner_user_id", "commissionable_amount")
+    assert rows_of(mine) == rows_of(writes.join(mine.select(*keys), keys, "left_semi"))
 
 
 def test_fold_of_one_batch_equals_merge(spark, data_dir):
