@@ -67,3 +67,17 @@ def test_payment_stream_restart_drops_repeats(spark, data_dir, scratch):
                       & F.col("payment_ts").isNotNull() & F.col("amount").isNotNull())
     assert got.count() == got.select("payment_id").distinct().count()
     assert rows_of(got) == rows_of(valid.dropDuplicates(["payment_id"]))
+
+
+def test_promise_stream_with_compaction_ends_at_the_replay_ledger(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    i = Inputs(spark, root)
+    split_by_load_time(read_table(spark, "promise_feed", root), f"{scratch}/parts", 3)
+    stream = OS.DailyOwnershipStream(spark, i, f"{scratch}/store", compact_every=1)
+    source = spark.readStream.schema(schemas.PROMISE_FEED).option("maxFilesPerTrigger", 1).parquet(
+        f"{scratch}/parts/*")
+    stream.start(source, f"{scratch}/checkpoint").awaitTermination()
+    stream.process_pending(complete_only=False)
+    assert any(b.startswith("compact-") for b in stream.store.published())
+    expected = RP.replay(i, RP.load_day_batches(i.promise_rows), i.ledger).ledger
+    assert rows_of(stream.ledger()) == rows_of(expected.select(*LEDGER_COLUMNS))
