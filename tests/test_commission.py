@@ -109,3 +109,27 @@ def test_commission_never_exceeds_cap_and_rateless_rows_stay(spark, data_dir):
     rateless = rows.where(F.col("base_rate").isNull())
     assert rateless.where(F.col("commission").isNotNull() | F.col("final_rate").isNotNull()).count() == 0
     assert rows.count() == rows.select("payment_id").distinct().count()
+
+
+def test_commission_arithmetic_equals_exact_decimals(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    rng = random.Random(7)
+    rows = []
+    for _ in range(3000):
+        amount = Decimal(rng.randint(-50_000, 2_000_000)) / 100
+        rate = Decimal(rng.randint(1, 400_000)) / 1_000_000
+        rows.append((amount, rate, rng.random() < 0.5, rng.random() < 0.5))
+    df = spark.createDataFrame(rows, "amount decimal(18,2), rate decimal(9,6), first boolean, debit boolean")
+    p = R.bonus_rate(F.col("rate"), F.col("first"), F.col("debit"))
+    got = df.select("amount", "rate", "first", "debit", p.cast("decimal(5,4)").alias("final"),
+                    F.col("rate").cast("decimal(5,4)").alias("base"),
+                    R.capped_commission(R.uncapped_commission(F.col("amount"), p)).alias("c")).collect()
+    for r in got:
+        exact = r["rate"] * (Decimal("1.5") if r["first"] else 1) * (Decimal("1.5") if r["debit"] else 1)
+        raw = r["amount"] * exact
+        want = (Decimal("2000.00") if raw > Decimal("2000.00") else raw).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert r["c"] == want, r
+        assert r["final"] == exact.quantize(Decimal("0.0001"), ROUND_HALF_UP), r
+        assert r["base"] == r["rate"].quantize(Decimal("0.0001"), ROUND_HALF_UP), r
