@@ -22,13 +22,20 @@ GATES = [
 
 
 def match_trace(promises: DataFrame, payments: DataFrame, arrangements: DataFrame, lookup: DataFrame,
-                candidates: DataFrame, winners: DataFrame,
-                settings: OwnershipSettings = OwnershipSettings()) -> DataFrame:
-    """One row per distinct promise with a flag per gate, each judged on its own."""
+                rules: DataFrame, settings: OwnershipSettings = OwnershipSettings()) -> tuple[DataFrame, DataFrame]:
+    """(trace, winners): one row per distinct promise with a flag per gate, each judged on its own.
+
+    The window join of every promise with the payments of its matter is
+    done once and feeds both the window and amount gates and the scored
+    candidates behind the rule and winning gates.
+    """
     base = promises.select("ptp_id", "matter_id", "user_id", "ptp_ts", "first_payment", "monthly_amount",
-                           "payment_method")
+                           "payment_method", "is_settlement")
+    pairs = M.window_join(base, payments, settings)
+    candidates = M.candidates_from_pairs(pairs, promises, payments, arrangements, lookup, rules, settings)
+    winners = M.winners_from_candidates(candidates)
     eligible = M.eligible_matters(arrangements, settings).withColumn("arrangement_ok", F.lit(True))
-    window = M.window_join(base, payments, settings).groupBy("ptp_id").agg(
+    window = pairs.groupBy("ptp_id").agg(
         F.lit(True).alias("payment_in_window"), F.bool_or(M.meets_amount(settings)).alias("amount_ok"))
     mapped = M.classify_promises(base.select("ptp_id", "payment_method"), lookup).select(
         "ptp_id", F.lit(True).alias("method_mapped"))
@@ -39,11 +46,12 @@ def match_trace(promises: DataFrame, payments: DataFrame, arrangements: DataFram
         .join(ruled, "ptp_id", "left").join(won, "ptp_id", "left")
     )
     flags = [F.coalesce(F.col(g), F.lit(False)).alias(g) for g, _ in GATES]
-    return t.select(
+    trace = t.select(
         "ptp_id", "user_id", *flags,
         F.coalesce(F.col("payments_won") > 0, F.lit(False)).alias("won"),
         F.coalesce(F.col("payments_won"), F.lit(0)).cast("bigint").alias("payments_won"),
     )
+    return trace, winners
 
 
 def outcome() -> F.Column:

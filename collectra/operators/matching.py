@@ -284,6 +284,26 @@ def candidate_frame(batch_promises: DataFrame, payment_rows: DataFrame, arrangem
     return with_priority_credit(match_rules(pairs, rules), settings)
 
 
+def candidates_from_pairs(pairs: DataFrame, batch_promises: DataFrame, payment_rows: DataFrame,
+                          arrangements: DataFrame, lookup: DataFrame, rules: DataFrame,
+                          settings: OwnershipSettings = OwnershipSettings()) -> DataFrame:
+    """The candidates of ``candidate_frame``, built from window pairs of all promises already joined.
+
+    For jobs that also need the window join of every promise (the gate
+    trace), so the join is done once.
+    """
+    eligible = pairs.join(eligible_matters(arrangements, settings), "matter_id", "left_semi").where(
+        meets_amount(settings) & F.col("is_settlement").isNotNull())
+    if settings.previous_scope == SCOPE_PROMISE:
+        prev = previous_payment_amounts_per_promise(batch_promises, payment_rows).select("ptp_id", "previous_amount")
+        eligible = eligible.join(prev, "ptp_id", "left")
+    else:
+        prev = previous_payments(payment_rows, batch_cutoffs(batch_promises), ["matter_id"]).select(
+            "matter_id", "previous_amount")
+        eligible = eligible.join(prev, "matter_id", "left")
+    return with_priority_credit(match_rules(classify_promises(eligible, lookup), rules), settings)
+
+
 def rule_candidates(batch_promises: DataFrame, payments: DataFrame, arrangements: DataFrame,
                     lookup: DataFrame, rules: DataFrame,
                     settings: OwnershipSettings = OwnershipSettings()) -> DataFrame:

@@ -25,9 +25,7 @@ DEFAULT = OwnershipSettings()
 
 
 def _trace(i: Inputs) -> tuple[DataFrame, DataFrame]:
-    cands = candidates(i)
-    win = M.winners_from_candidates(cands)
-    return D.match_trace(i.promises, i.payments, i.arrangements, i.method_lookup, cands, win, DEFAULT), win
+    return D.match_trace(i.promises, i.payments, i.arrangements, i.method_lookup, i.rules, DEFAULT)
 
 
 def match_trace(spark: SparkSession, root: str) -> DataFrame:
