@@ -18,6 +18,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collectra.llm.arrow import bound_batches
+
 # Splits a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -71,6 +73,7 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
     empty one. The rank file is read once where the job starts and sent to
     the workers, which need no copy of it.
     """
+    bound_batches(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     @F.pandas_udf("binary")
@@ -89,6 +92,7 @@ def decode(encoded: DataFrame, rank_file: str, id_col: str = "doc_id", ids_col:
     Bytes, not text: the ids of part of a text may end inside a character.
     Null ids decode to no bytes.
     """
+    bound_batches(encoded.sparkSession)
     ranks = encoded.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     @F.pandas_udf("binary")

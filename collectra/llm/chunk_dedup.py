@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from collectra.llm.arrow import bound_batches
 from collectra.session import checkpointed
 
 # White space that is not already a single space.
@@ -104,6 +105,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     smallest id of a group stays. Rows that repeat an id are counted each,
     and share one result when their texts are equal.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"))
     as_bytes = texts.select("id", F.col("text").cast("binary").alias("data"))
 

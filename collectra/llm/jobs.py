@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collectra.llm import byte_bpe, chunk_dedup, language_id, simhash_dedup, source_mix
+from collectra.llm import (
+    byte_bpe,
+    chunk_dedup,
+    language_id,
+    license_scan,
+    secret_scan,
+    simhash_dedup,
+    source_mix,
+    toxicity,
+    url_trust,
+    vector_topk,
+)
+from collectra.llm.url_trust import UrlRule
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,3 +71,51 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose fingerprints of three-word shingles are linked by at most three bits."""
     groups = simhash_dedup.near_duplicates(_table(spark, root, "documents"), shingle_words=3, max_distance=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+# The curated rules for crawled pages.
+URL_RULES = (
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each crawled page is allowed, by the curated rules and by its host's standing in the link graph."""
+    return url_trust.judge(_table(spark, root, "pages"), URL_RULES)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, positions and a digest of the secrets in every document."""
+    spans = secret_scan.scan(_table(spark, root, "documents"))
+
+    def listed(column: str):
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_pattern = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.PATTERN_KINDS))
+    counts = [F.size(F.expr(f"filter(secrets, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.PATTERN_KINDS]
+    return spans.withColumn("by_pattern", by_pattern).select(
+        "doc_id", *counts, F.sha2(listed("by_pattern"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of them."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    held_out = _fold("doc_id", 4) == 2
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in the documents."""
+    return license_scan.find_notices(_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, by the inner product of quantised components."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", vector_topk.quantised(F.col("embedding")).alias("embedding"))
+    return vector_topk.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collectra.llm.arrow import bound_batches
 from collectra.llm.letters import SCRIPTS, code_points, gram_buckets, tables
 
 BITS = 16
@@ -74,6 +75,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     Each task counts trigrams in fixed-size tables, so what is shuffled and
     what reaches the model is bounded by languages times buckets.
     """
+    bound_batches(labelled.sparkSession)
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, np.ndarray] = {}
         waiting: dict[str, list[np.ndarray]] = {}
@@ -182,6 +184,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 def language_of(docs: DataFrame, model: LanguageModel, text_col: str = "text", penalty: float = SWITCH_PENALTY):
     """The column of (lang_pred, score, spans) for the texts in ``text_col``."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(RESULT)

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from collectra.llm.arrow import bound_batches
 from collectra.llm.components import connected_components
 from collectra.session import checkpointed
 
@@ -117,6 +118,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal fingerprints are reduced to one node first, so thousands of copies
     cost one candidate each and no group is compared pair by pair.
     """
+    bound_batches(docs.sparkSession)
     marked = checkpointed(fingerprints(docs, id_col, text_col, shingle_words))
     nodes = checkpointed(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
     groups = connected_components(near_pairs(nodes, max_distance))
