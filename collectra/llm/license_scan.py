@@ -31,22 +31,22 @@ NOTICES = {
 }
 
 
-def normalised(text: Column) -> Column:
-    """Lower-case words of letters and digits with one space between them; line ends stay."""
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-    return F.regexp_replace(words, r"(?m)^ | $", "")
+WORD = r"[\p{L}\p{N}]+"
+GAP = r"[^\p{L}\p{N}]"
 
 
-def _bigrams(words: Column) -> Column:
-    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
-                      lambda a, b: F.concat_ws(" ", a, b))
+def _bigrams(text: Column) -> Column:
+    """Pairs of neighbouring words, in lower case; punctuation and line ends only separate words."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    # The array around the words lets them be extracted once and used four times.
+    return F.get(F.transform(F.array(words), lambda w: F.zip_with(
+        F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b))), 0)
 
 
 def _template_bigrams(docs: DataFrame, templates: Mapping[str, str], threshold: float) -> DataFrame:
     """``license``, ``bigram``, ``times``, ``size`` and bounds on the size of a part that can match."""
     rows = docs.sparkSession.createDataFrame(list(templates.items()), "license string, notice string")
-    words = F.split(F.regexp_replace(normalised(F.col("notice")), "\n+", " "), " ")
-    sized = rows.select("license", _bigrams(words).alias("bigrams")).withColumn("size", F.size("bigrams"))
+    sized = rows.select("license", _bigrams(F.col("notice")).alias("bigrams")).withColumn("size", F.size("bigrams"))
     return sized.select("license", "size", F.explode("bigrams").alias("bigram")).groupBy("license", "size", "bigram").agg(
         F.count("*").alias("times")).withColumns({
             "least": F.ceil(F.col("size") * threshold / (2 - threshold) - 1e-9),
@@ -64,21 +64,20 @@ def find_notices(docs: DataFrame, templates: Mapping[str, str] = NOTICES, thresh
     ``templates`` is a short curated list of at least two words each.
     """
     known = _template_bigrams(docs, templates, threshold)
-    sizes = known.select("least", "most").distinct().collect()  # one row per template at most
-    text = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text")).where("text <> ''")
-    paragraphs = F.split("text", r"\n\n+")
+    bounds = known.select("least", "most").distinct().collect()  # one row per template at most
+    fitting = sorted({size for least, most in bounds for size in range(least, most + 1)})
+    paragraphs = F.split(text_col, r"\n\s*\n")
     parts = F.concat(
-        _places("line", F.split("text", "\n")),
-        F.filter(_places("paragraph", paragraphs), lambda p: p["words"].contains("\n")),
-        F.when(F.size(paragraphs) > 1, _places("text", F.array("text"))).otherwise(F.array()))
-    size = F.regexp_count("words", F.lit("[ \n]+"))
-    fits = F.lit(False)
-    for least, most in sizes:
-        fits = fits | size.between(least, most)
-    candidates = text.select("id", F.inline(parts)).where(fits).select(
-        "id", "part", "place", F.split("words", "[ \n]+").alias("words"))
-    bigrams = candidates.select("id", "part", "place", (F.size("words") - 1).alias("own_size"),
-                                F.explode(_bigrams(F.col("words"))).alias("bigram"))
+        _places("line", F.split(text_col, "\n")),
+        F.filter(_places("paragraph", paragraphs), lambda p: p["content"].contains("\n")),
+        F.when(F.size(paragraphs) > 1, _places("text", F.array(text_col))).otherwise(F.array()))
+    # This pattern gives up after a few words of a long part. The outer forms keep the optimizer from testing
+    # the arrays for emptiness first, which would build every array twice.
+    short = rf"^{GAP}*+(?:{WORD}+{GAP}*+){{0,{max(fitting, default=0) + 1}}}+\z"
+    fits = F.when(F.col("content").rlike(short), (F.regexp_count("content", F.lit(WORD)) - 1).isin(fitting))
+    bigrams = docs.select(F.col(id_col).alias("id"), F.inline_outer(parts)).select(
+        "id", "part", "place", F.when(fits, _bigrams(F.col("content"))).alias("bigrams")).select(
+        "id", "part", "place", F.size("bigrams").alias("own_size"), F.explode_outer("bigrams").alias("bigram"))
     # The bigrams of the curated templates: a few hundred rows.
     met = bigrams.join(F.broadcast(known), (bigrams["bigram"] == known["bigram"]) & F.col("own_size").between(F.col("least"), F.col("most")))
     common = met.groupBy("id", "part", "place", "own_size", "license", "size", known["bigram"], "times").agg(
@@ -91,5 +90,5 @@ def find_notices(docs: DataFrame, templates: Mapping[str, str] = NOTICES, thresh
 
 
 def _places(kind: str, parts: Column) -> Column:
-    return F.transform(parts, lambda words, place: F.struct(
-        F.lit(kind).alias("part"), place.alias("place"), words.alias("words")))
+    return F.transform(parts, lambda content, place: F.struct(
+        F.lit(kind).alias("part"), place.alias("place"), content.alias("content")))
