@@ -19,7 +19,7 @@ from collectra.session import checkpointed
 
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 2048
-FIRST_DEPTH = 16
+FIRST_DEPTH = 64
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
@@ -34,29 +34,41 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         by_id = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[by_id], vectors[by_id]
-        self.rising = np.argsort(self.vectors, axis=0, kind="stable").T
+        self.rising = np.argsort(self.vectors, axis=0, kind="stable").T.copy()
+        self.largest = float(np.abs(self.vectors).max(initial=0))
+        # Products of floating-point numbers are faster, and exact while sums stay below 2 ** 53.
+        self.as_float = self.vectors.astype(np.float64)
+
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        if self.largest * float(np.abs(query).sum()) < 2**53:
+            return (self.as_float[rows] @ query.astype(np.float64)).astype(np.int64)
+        return self.vectors[rows] @ query
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best vectors but the query's own, ties to the smaller id."""
-        used = np.flatnonzero(query)
-        down = np.where((query[used] > 0)[:, None], self.rising[used, ::-1], self.rising[used])
-        rows, count = np.arange(0), len(self.ids)
-        scores, met = np.zeros(0, dtype=np.int64), np.zeros(count, dtype=bool)
-        depth = FIRST_DEPTH if len(used) else count
-        while True:
-            new = np.flatnonzero(~met) if depth >= count else np.unique(down[:, :depth])
-            new = new[~met[new]]
+        high, low, count = np.flatnonzero(query > 0), np.flatnonzero(query < 0), len(self.ids)
+        rows, scores = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        met = self.ids == query_id
+        walked, depth = 0, FIRST_DEPTH
+        while not met.all():
+            depth = min(depth, count) if len(high) + len(low) else count
+            here = np.full(count, depth == count)
+            here[self.rising[high, count - depth:count - walked]] = True
+            here[self.rising[low, walked:depth]] = True
+            new = np.flatnonzero(here & ~met)
             met[new] = True
-            new = new[self.ids[new] != query_id]
-            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self.vectors[new] @ query])
+            gained = self.scores(new, query)
+            least = scores[-1] if len(rows) == k else np.partition(gained, -k)[-k] if len(gained) > k else gained.min(initial=0)
+            good = gained >= least
+            rows, scores = np.concatenate([rows, new[good]]), np.concatenate([scores, gained[good]])
             top = np.lexsort((self.ids[rows], -scores))[:k]
             rows, scores = rows[top], scores[top]
-            if depth >= count or met.all():
-                break
-            bound = int((self.vectors[down[:, depth - 1], used] * query[used]).sum())
+            # No vector further down any list has larger components for this query than those at this depth.
+            bound = (self.vectors[self.rising[high, count - depth], high] * query[high]).sum()
+            bound += (self.vectors[self.rising[low, depth - 1], low] * query[low]).sum()
             if len(rows) == k and scores[-1] > bound:
                 break
-            depth *= 2
+            walked, depth = depth, depth * 2
         return self.ids[rows], scores
 
 
