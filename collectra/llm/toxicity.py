@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collectra.llm.arrow import bound_batches
@@ -69,8 +69,9 @@ def sample(texts: DataFrame, labels: DataFrame, per_class: int, max_chars: int,
     """At most ``per_class`` labelled texts of each class, chosen by a hash of the id."""
     fits = texts.where(F.length(text_col).between(1, max_chars)).select(F.col(id_col).alias("id"))
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = known.join(fits, "id", "left_semi").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class)
+    known = known.join(fits, "id", "left_semi").select("label", F.xxhash64("id").alias("order"), "id").distinct()
+    zero, one = [known.where(F.col("label") == value).orderBy("order", "id").limit(per_class) for value in (0, 1)]
+    chosen = zero.unionByName(one)
     # At most two classes of per_class short rows.
     return texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(chosen.select("id", "label")), "id").where(F.length("text").between(1, max_chars)).orderBy(
