@@ -27,9 +27,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts."""
-    kept = chunk_dedup.exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of equal texts, and one of rows repeating id and text."""
+    kept = chunk_dedup.exact_duplicates(docs).where("kept").select("doc_id")
+    repeated = not kept.groupBy("doc_id").count().where("count > 1").isEmpty()
+    unique = docs.join(kept, "doc_id", "left_semi")
+    return unique.dropDuplicates(["doc_id", "text"]) if repeated else unique
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
