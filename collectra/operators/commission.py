@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collectra.functions import rules as R
-from collectra.operators.planning import broadcast_if_small
 from collectra.settings import CommissionSettings
 
 COMMISSION_COLUMNS = [
@@ -47,7 +46,7 @@ def classify_ledger_method(cycle: DataFrame, lookup: DataFrame) -> DataFrame:
     """Category and debit-order flag of the method stored in each payment's ledger row; unmapped drop."""
     lk = lookup.select("method_key", "category_id", "is_debit_order")
     return cycle.withColumn("method_key", R.method_key("ledger_method")).join(
-        broadcast_if_small(lk), "method_key").drop("method_key")
+        lk, "method_key").drop("method_key")
 
 
 def first_payment_flags(payments: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def first_payment_flags(payments: DataFrame) -> DataFrame:
 
 def rate_candidates(days: DataFrame, rates: DataFrame) -> DataFrame:
     """For distinct (client_id, rate_date), every rate row in force that day (null ``to_date`` never is)."""
-    r = broadcast_if_small(rates.distinct()).alias("r")
+    r = rates.distinct().alias("r")
     d = days.alias("d")
     cond = (
         (F.col("d.client_id") == F.col("r.client_id"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collectra.functions import rules as R
-from collectra.operators.planning import broadcast_if_small, number_within
+from collectra.operators.planning import number_within
 from collectra.settings import SCOPE_BATCH, SCOPE_PROMISE, OwnershipSettings
 
 WINNER_COLUMNS = [
@@ -69,7 +69,7 @@ def classify_promises(promises: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach the configured method and category to each promise; unmapped promises drop out."""
     return (
         promises.withColumn("method_key", R.method_key("payment_method"))
-        .join(broadcast_if_small(lookup), "method_key")
+        .join(lookup, "method_key")
         .drop("method_key")
     )
 
@@ -236,7 +236,7 @@ def previous_payment_amounts_per_promise(promises: DataFrame, payment_rows: Data
 
 def match_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
     """Band join: active rules of the promise's category and settlement flag holding the paid amount."""
-    r = broadcast_if_small(active_rules(rules)).alias("r")
+    r = active_rules(rules).alias("r")
     cond = (
         (F.col("c.category_id") == F.col("r.category_id"))
         & (F.col("c.is_settlement") == F.col("r.is_settlement"))

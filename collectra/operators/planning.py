@@ -1,29 +1,10 @@
-"""Join-strategy helpers.
-
-A side is broadcast only after its row count is checked against a limit;
-beyond the limit the join is left to the planner (sort-merge, with adaptive
-execution free to switch at run time).
-"""
+"""Numbering of rows across partitions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 200_000
-
-# Outcome of the size check per (plan, limit), so one configuration table is
-# counted once per session rather than once per join that uses it.
-_checked: dict[tuple[int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``limit`` rows; otherwise return it unchanged."""
-    key = (df.semanticHash(), limit)
-    if key not in _checked:
-        _checked[key] = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if _checked[key] else df
-
 
 def number_within(df: DataFrame, group: str, order: list, name: str, partitions: int | None = None) -> DataFrame:
     """Number the rows of each ``group`` 1, 2, ... in ``order`` without gathering a group in one task.

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collectra.functions import rules as R
-from collectra.operators.planning import broadcast_if_small
 
 # Key column and required columns of each source table.
 KEYS = {
@@ -82,6 +81,8 @@ def _month(col: str) -> Column:
 def rate_period_conflicts(rates: DataFrame) -> DataFrame:
     """Pairs of one client's distinct rate rows whose inclusive ranges share a day (null end is open).
 
+    A period that ends before it starts has no days and conflicts with nothing.
+
     Two periods overlap exactly when the later-starting one begins inside
     the earlier one. Each period is spread over the calendar months it
     covers (an open end is clipped at the latest start in the table, after
@@ -89,7 +90,8 @@ def rate_period_conflicts(rates: DataFrame) -> DataFrame:
     period's start, so the work follows the overlaps found instead of all
     pairs of a client's periods.
     """
-    r = rates.distinct().withColumn(
+    has_days = F.col("to_date").isNull() | (F.col("to_date") >= F.col("from_date"))
+    r = rates.distinct().where(has_days).withColumn(
         "_o", F.struct("from_date", F.coalesce("to_date", F.lit("9999-12-31").cast("date")).alias("t"),
                        F.col("to_date").isNull().alias("open"), "agent_rate"))
     last_start = r.agg(F.max("from_date")).first()[0]
@@ -151,7 +153,7 @@ def ledger_integrity_issues(ledger: DataFrame, payments: DataFrame, rules: DataF
                                     F.col("payment_ts").alias("_p_ts"), F.lit(True).alias("_p")), "payment_id", "left")
         .join(rules.select("rule_id", F.col("rule_score").alias("_r_score"), F.lit(True).alias("_r")), "rule_id", "left")
         .withColumn("_mk", R.method_key("payment_method"))
-        .join(broadcast_if_small(keys), "_mk", "left")
+        .join(keys, "_mk", "left")
     )
     p = F.col("_p").isNotNull()
     r = F.col("_r").isNotNull()

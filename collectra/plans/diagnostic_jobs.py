@@ -148,10 +148,12 @@ def load_ownership_configuration(spark: SparkSession, root: str) -> DataFrame:
     tables = {name: read_with_defaults(spark, name, table_path(root, name), DEFAULT.as_of)
               for name in ("method_categories", "method_mappings", "ownership_rules")}
     i = Inputs(spark, root, tables)
-    problems = [r["problem"] for r in Q.configuration_problems(i.categories, i.mappings, i.rules).limit(20).collect()]
-    if problems:
-        raise Q.ConfigurationError("; ".join(problems))
     folder = run_folder(spark, "configuration")
+    problems = Q.configuration_problems(i.categories, i.mappings, i.rules)
+    if not problems.isEmpty():
+        problems.write.parquet(f"{folder}/problems")
+        found = spark.read.parquet(f"{folder}/problems")
+        raise Q.ConfigurationError(f"{found.count()} problems, listed in {folder}/problems; one is: {found.first()['problem']}")
     resolved = Q.resolved_rules(i.categories, i.mappings, i.rules)
     resolved.write.parquet(f"{folder}/rules")
     i.categories.write.parquet(f"{folder}/method_categories")

@@ -1,4 +1,4 @@
-WITH r AS (SELECT DISTINCT * FROM client_rate_periods),
+WITH r AS (SELECT DISTINCT * FROM client_rate_periods WHERE to_date IS NULL OR to_date >= from_date),
      o AS (SELECT *, row_number() OVER (PARTITION BY client_id
                                         ORDER BY from_date, to_date NULLS LAST, agent_rate) AS k FROM r)
 SELECT a.client_id, a.from_date AS from_date_a, a.to_date AS to_date_a, a.agent_rate AS rate_a,

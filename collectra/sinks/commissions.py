@@ -45,7 +45,7 @@ def write_commissions(spark: SparkSession, rows: DataFrame, path: str, first: da
     # deterministic, so a lost cached block is recomputed to the same rows.
     rows = rows.select(*COLUMNS).where(F.col("cycle_date").between(first, last)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (rows.repartition("cycle_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", "cycle_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("cycle_date").parquet(path))
         requested = {d.isoformat() for d in _days(first, last)}
         stored = {n.split("=", 1)[1] for n in files.list_names(spark, path) if n.startswith("cycle_date=")}
@@ -64,4 +64,7 @@ def write_commissions(spark: SparkSession, rows: DataFrame, path: str, first: da
 
 
 def read_commissions(spark: SparkSession, path: str) -> DataFrame:
+    """All stored cycles; no rows when none was ever stored."""
+    if not any(name.startswith("cycle_date=") for name in files.list_names(spark, path)):
+        return spark.createDataFrame([], COMMISSION_SCHEMA)
     return spark.read.schema(COMMISSION_SCHEMA).option("basePath", path).parquet(f"{path}/cycle_date=*")

@@ -3,8 +3,8 @@
 A feed can deliver a row more than once. Exact copies count once. Rows are
 grouped by key in one aggregation that keeps the smallest and largest whole
 row of each key (combined map-side): when they are equal, the key has one
-content and is clean; when they differ, every row of that key is set aside.
-Rows missing a required column are set aside too, each with a reason.
+content; when they differ, every row of that key is set aside, complete or
+not. Rows missing a required column are set aside too, each with a reason.
 """
 
 from __future__ import annotations
@@ -24,13 +24,13 @@ def split_feed(raw: DataFrame, key: str, required: Sequence[str]) -> tuple[DataF
     tagged = raw.withColumn("_missing", missing)
     bad_rows = tagged.where(F.col("_missing") != "").select(
         *cols, F.concat(F.lit("missing required "), F.col("_missing")).alias("reason"))
-    ok = tagged.where(F.col("_missing") == "").drop("_missing")
     row = F.struct(*[F.col(c) for c in cols])
-    per_key = ok.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    same = F.xxhash64("_lo") == F.xxhash64("_hi")
-    clean = per_key.where(same & F.col("_lo").eqNullSafe(F.col("_hi"))).select("_lo.*")
-    conflict_keys = per_key.where(~(same & F.col("_lo").eqNullSafe(F.col("_hi")))).select(key)
-    conflicts = ok.join(conflict_keys, key, "left_semi").distinct().withColumn("reason", F.lit(REASON_CONFLICT))
+    per_key = tagged.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.max("_missing").alias("_missing"))
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
+    clean = per_key.where(same & (F.col("_missing") == "")).select("_lo.*")
+    conflict_keys = per_key.where(~same).select(key)
+    complete = tagged.where(F.col("_missing") == "").drop("_missing")
+    conflicts = complete.join(conflict_keys, key, "left_semi").distinct().withColumn("reason", F.lit(REASON_CONFLICT))
     return clean.select(*cols), bad_rows.unionByName(conflicts.select(*cols, "reason"))
 
 

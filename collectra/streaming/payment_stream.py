@@ -38,19 +38,18 @@ def start_payment_ingest(source: DataFrame, out_path: str, checkpoint: str, trig
     valid = F.lit(True)
     for c in REQUIRED:
         valid = valid & F.col(c).isNotNull()
-    content = F.xxhash64(*[F.col(c) for c in schemas.PAYMENT_COLUMNS]).cast("string")
-    keyed = source.withColumn("_valid", valid).withColumn(
-        "_key", F.when(F.col("_valid"), F.concat(F.lit("id:"), F.col("payment_id").cast("string")))
-        .otherwise(F.concat(F.lit("row:"), content)))
-    deduped = keyed.dropDuplicates(["_key"])
+    keyed = source.withColumn("_valid", valid)
+    # A valid row is known by its payment id alone, an invalid one by every column.
+    keys = {f"_key_{c}": F.when(~F.col("_valid") | F.lit(c == "payment_id"), F.col(c)) for c in schemas.PAYMENT_COLUMNS}
+    deduped = keyed.withColumns(keys).dropDuplicates(["_valid", *keys])
 
     def write(df: DataFrame, epoch_id: int) -> None:
         # Two outputs from one micro-batch: keep it for the two writes only.
         df.persist()
         try:
-            df.where(F.col("_valid")).drop("_valid", "_key").write.mode("overwrite").parquet(
+            df.where(F.col("_valid")).drop("_valid", *keys).write.mode("overwrite").parquet(
                 f"{out_path}/clean/epoch={epoch_id}")
-            df.where(~F.col("_valid")).drop("_valid", "_key").write.mode("overwrite").parquet(
+            df.where(~F.col("_valid")).drop("_valid", *keys).write.mode("overwrite").parquet(
                 f"{out_path}/set_aside/epoch={epoch_id}")
         finally:
             df.unpersist()

@@ -27,8 +27,9 @@ def test_rate_period_conflicts_match_all_pairs(spark):
     expected = set()
     for i, x in enumerate(distinct):
         for y in distinct[i + 1:]:
-            if x[0] == y[0] and x[1] <= (y[2] or far) and y[1] <= (x[2] or far):
+            has_days = all(p[2] is None or p[1] <= p[2] for p in (x, y))
+            if has_days and x[0] == y[0] and x[1] <= (y[2] or far) and y[1] <= (x[2] or far):
                 to = min([d for d in (x[2], y[2]) if d is not None], default=None)
                 expected.add((x[0], x[1], x[2], x[3], y[1], y[2], y[3], max(x[1], y[1]), to))
     got = {tuple(r) for r in Q.rate_period_conflicts(df).collect()}
-    assert got == expected and len(expected) > 66
+    assert got == expected and len(expected) > 66 and not any(e[0] == 3 for e in expected)

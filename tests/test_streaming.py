@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -48,6 +49,38 @@ def test_promise_stream_restart_matches_replay(spark, data_dir, scratch):
     assert len(restarted.store.published()) >= 2
 
 
+def test_promises_of_a_published_day_that_arrive_later_are_processed(spark, data_dir, scratch):
+    """Files share load days: each run leaves part of a day for the next one."""
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    feed = i.promise_rows
+    for part in range(2):
+        feed.where(F.abs(F.col("ptp_id")) % 2 == part).coalesce(1).write.parquet(f"{scratch}/parts/p{part}")
+    stream = OS.DailyOwnershipStream(spark, i, f"{scratch}/store")
+    for part in range(2):
+        source = spark.readStream.schema(schemas.PROMISE_FEED).parquet(f"{scratch}/parts/p{part}")
+        stream.run(source, f"{scratch}/checkpoint{part}")
+        # The second run stages under its own epochs.
+        stream.staging += "-next"
+    done = [r[0] for r in stream.store.read("promise_ids").select("ptp_id").collect()]
+    assert sorted(done) == sorted(r[0] for r in feed.select("ptp_id").distinct().collect())
+
+
+def test_failed_days_log_each_promise(spark, data_dir, scratch, monkeypatch):
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    stream = OS.DailyOwnershipStream(spark, i, f"{scratch}/store")
+    stream.stage(read_table(spark, "promise_feed", os.path.join(data_dir, "sf0.001")), 0)
+
+    def fail(*_):
+        raise ValueError("x" * 5000)
+
+    monkeypatch.setattr(OS.RP, "replay", fail)
+    with pytest.raises(ValueError):
+        stream.process_pending(complete_only=False)
+    errors = stream.store.errors()
+    assert errors.count() == i.promise_rows.select("ptp_id").distinct().count()
+    assert errors.first()["message"] == "x" * 5000 and not stream.store.published()
+
+
 def test_payment_stream_restart_drops_repeats(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     raw = read_table(spark, "payment_feed", root)
