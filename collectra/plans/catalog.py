@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from collectra.plans import commission_jobs, diagnostic_jobs, ledger_jobs, ownership_jobs, stream_jobs
+from collectra.plans import commission_jobs, diagnostic_jobs, ledger_jobs, ownership_jobs, review_jobs, stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     out: dict[str, Job] = {}
-    for module in (ownership_jobs, ledger_jobs, commission_jobs, diagnostic_jobs, stream_jobs):
+    for module in (ownership_jobs, ledger_jobs, commission_jobs, diagnostic_jobs, stream_jobs, review_jobs):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and _is_job(fn):

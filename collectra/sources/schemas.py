@@ -84,6 +84,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "method_mappings": METHOD_MAPPINGS,
     "ownership_rules": OWNERSHIP_RULES,
     "ownership_ledger": OWNERSHIP_LEDGER,
+    "ownership_history": OWNERSHIP_HISTORY,
 }
 
 LEDGER_COLUMNS = [f.name for f in OWNERSHIP_LEDGER.fields]
