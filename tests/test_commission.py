@@ -133,3 +133,14 @@ def test_commission_arithmetic_equals_exact_decimals(spark):
         assert r["c"] == want, r
         assert r["final"] == exact.quantize(Decimal("0.0001"), ROUND_HALF_UP), r
         assert r["base"] == r["rate"].quantize(Decimal("0.0001"), ROUND_HALF_UP), r
+
+
+def test_a_first_cycle_without_payments_returns_no_rows(spark, scratch):
+    from datetime import date, datetime
+
+    from collectra.sinks.commissions import COMMISSION_SCHEMA, read_commissions, write_commissions
+
+    day = date(2025, 6, 30)
+    write_commissions(spark, spark.createDataFrame([], COMMISSION_SCHEMA), f"{scratch}/store", day, day, datetime(2025, 7, 1))
+    stored = read_commissions(spark, f"{scratch}/store")
+    assert stored.count() == 0 and stored.columns == COMMISSION_SCHEMA.names

@@ -37,3 +37,11 @@ def test_unique_key_check_refuses_repeats_and_nulls(spark):
         I.check_unique_key(good.unionByName(good.limit(1)), "matter_id")
     with pytest.raises(I.InvalidInput):
         I.check_unique_key(spark.createDataFrame([(None, 7)], "matter_id bigint, client_id bigint"), "matter_id")
+
+
+def test_a_key_with_a_complete_and_an_incomplete_row_is_set_aside_whole(spark):
+    raw = spark.createDataFrame([(1, 5, "a"), (1, None, "a"), (2, 6, "b"), (2, 6, "b"), (None, 1, "c")], "k int, amount int, note string")
+    clean, aside = I.split_feed(raw, "k", ["k", "amount"])
+    assert [tuple(r) for r in clean.collect()] == [(2, 6, "b")]
+    assert {(r.k, r.amount, r.reason) for r in aside.collect()} == {
+        (1, 5, I.REASON_CONFLICT), (1, None, "missing required amount"), (None, 1, "missing required k")}

@@ -36,3 +36,10 @@ def test_commission_plan_has_no_python_or_cartesian_steps(spark, data_dir):
     plan = plan_of(commission_jobs.commission_rows(i, first, last))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_configuration_joins_are_broadcast_by_size(spark, data_dir):
+    from collectra.plans import ownership_jobs
+
+    plan = ownership_jobs.promise_method_categories(spark, os.path.join(data_dir, "sf0.001"))
+    assert "BroadcastHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
