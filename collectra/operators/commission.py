@@ -27,9 +27,9 @@ def owned_payments(payments: DataFrame, ledger: DataFrame, balances: DataFrame,
     """Payments with an owner: a ledger row and a matter balance row; commissionable amount applied."""
     from collectra.operators.ledger import owner_columns
 
-    owners = owner_columns(payments, ledger, balances, days)
-    return payments.select("payment_id", "matter_id", "client_id", "payment_ts", "amount").join(
-        owners.select("payment_id", "owner_user_id", "commissionable_amount", "ledger_method"), "payment_id")
+    return owner_columns(payments, ledger, balances, days).select(
+        "payment_id", "matter_id", "client_id", "payment_ts", "amount", "owner_user_id", "commissionable_amount",
+        "ledger_method")
 
 
 def cycle_payments(owned: DataFrame, first_cycle: date, last_cycle: date | None = None) -> DataFrame:

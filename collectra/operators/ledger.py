@@ -147,11 +147,12 @@ def touched_payments(payments: DataFrame, batch_promises: DataFrame) -> DataFram
 def owner_columns(payments: DataFrame, ledger: DataFrame, balances: DataFrame, days: int = 30) -> DataFrame:
     """Owner and commissionable amount of each payment that has a ledger row and a matter balance row."""
     return (
-        payments.select("payment_id", "matter_id", "payment_ts", "amount")
+        payments.select("payment_id", "matter_id", "client_id", "payment_ts", "amount")
         .join(ledger.select("payment_id", F.col("user_id").alias("owner_user_id"), "ownership_ts",
                             F.col("payment_method").alias("ledger_method")), "payment_id")
         .join(balances.select("matter_id", "current_balance"), "matter_id")
-        .select("payment_id", "owner_user_id", "ownership_ts", "ledger_method", "current_balance",
+        .select("payment_id", "matter_id", "client_id", "payment_ts", "amount",
+                "owner_user_id", "ownership_ts", "ledger_method", "current_balance",
                 R.commissionable_amount(F.col("amount"), F.col("current_balance"), F.col("ownership_ts"),
                                         F.col("payment_ts"), days).alias("commissionable_amount"))
     )
