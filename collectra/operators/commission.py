@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from collectra.functions import rules as R
@@ -49,14 +49,37 @@ def classify_ledger_method(cycle: DataFrame, lookup: DataFrame) -> DataFrame:
         lk, "method_key").drop("method_key")
 
 
-def first_payment_flags(payments: DataFrame) -> DataFrame:
-    """Per payment, whether no payment of its matter is strictly earlier (a null matter is first)."""
+def with_first_payment_flag(rows: DataFrame, payments: DataFrame) -> DataFrame:
+    """``rows`` with whether no payment of their matter is strictly earlier (a null matter is first)."""
     earliest = payments.where(F.col("matter_id").isNotNull()).groupBy("matter_id").agg(
         F.min("payment_ts").alias("_first_ts"))
-    return payments.select("payment_id", "matter_id", "payment_ts").join(earliest, "matter_id", "left").select(
-        "payment_id", "matter_id", "payment_ts",
-        F.coalesce(~(F.col("_first_ts") < F.col("payment_ts")), F.lit(True)).alias("is_first_payment"),
-    )
+    return _flagged(rows.join(earliest, "matter_id", "left"))
+
+
+def with_first_payment_flag_as_loaded(rows: DataFrame, payments: DataFrame) -> DataFrame:
+    """The same for ``rows`` with a ``cycle_date``, among the payments loaded by the end of that day.
+
+    The earliest payment known on each day is a running minimum over one row
+    per matter and day, so a matter costs its calendar, not its payments.
+    """
+    loaded = payments.where(F.col("matter_id").isNotNull() & F.col("loaded_ts").isNotNull()).groupBy(
+        "matter_id", F.to_date("loaded_ts").alias("cycle_date")).agg(F.min("payment_ts").alias("_ts"))
+    asked = rows.select("matter_id", "cycle_date").where("matter_id IS NOT NULL").distinct()
+    known = F.min("_ts").over(Window.partitionBy("matter_id").orderBy("cycle_date"))
+    earliest = loaded.unionByName(asked, allowMissingColumns=True).groupBy("matter_id", "cycle_date").agg(
+        F.min("_ts").alias("_ts")).select("matter_id", "cycle_date", known.alias("_first_ts"))
+    return _flagged(rows.join(earliest, ["matter_id", "cycle_date"], "left"))
+
+
+def _flagged(rows: DataFrame) -> DataFrame:
+    first = F.coalesce(~(F.col("_first_ts") < F.col("payment_ts")), F.lit(True))
+    return rows.withColumn("is_first_payment", first).drop("_first_ts")
+
+
+def first_payment_flags(payments: DataFrame) -> DataFrame:
+    """Per payment, whether it is the first of its matter."""
+    return with_first_payment_flag(payments.select("payment_id", "matter_id", "payment_ts"), payments).select(
+        "payment_id", "matter_id", "payment_ts", "is_first_payment")
 
 
 def rate_candidates(days: DataFrame, rates: DataFrame) -> DataFrame:
@@ -94,22 +117,19 @@ def client_rate_calendar(rates: DataFrame, first_day: date, last_day: date) -> D
     return effective_rates(span, rates)
 
 
-def commission_frame(cycle: DataFrame, first_flags: DataFrame, rates: DataFrame,
+def commission_frame(cycle: DataFrame, rates: DataFrame,
                      settings: CommissionSettings = CommissionSettings()) -> DataFrame:
     """Rate, bonuses and capped commission of each classified cycle payment.
 
     ``cycle`` has payment_id, owner_user_id, client_id, payment_ts, amount,
-    commissionable_amount, is_debit_order and cycle_date. Rows without a
-    rate are kept with null rates, multipliers and commission. Adds the
+    commissionable_amount, is_first_payment, is_debit_order and cycle_date.
+    Rows without a rate are kept with null rates, multipliers and commission. Adds the
     exact uncapped product as ``uncapped`` for reports.
     """
     days = cycle.select("client_id", F.col("cycle_date").alias("rate_date")).where(
         F.col("client_id").isNotNull()).distinct()
     rate = effective_rates(days, rates).select("client_id", F.col("rate_date").alias("cycle_date"), "agent_rate")
-    j = (
-        cycle.join(first_flags.select("payment_id", "is_first_payment"), "payment_id", "left")
-        .join(rate, ["client_id", "cycle_date"], "left")
-    )
+    j = cycle.join(rate, ["client_id", "cycle_date"], "left")
     product = R.bonus_rate(F.col("agent_rate"), F.col("is_first_payment"), F.col("is_debit_order"),
                            settings.activation_multiplier, settings.debit_order_multiplier)
     has_rate = F.col("agent_rate").isNotNull()
@@ -118,8 +138,7 @@ def commission_frame(cycle: DataFrame, first_flags: DataFrame, rates: DataFrame,
         "payment_id", F.col("owner_user_id").alias("user_id"), "client_id", "payment_ts",
         F.col("amount").alias("payment_amount"), "commissionable_amount",
         F.col("agent_rate").cast("decimal(5,4)").alias("base_rate"),
-        F.coalesce(F.col("is_first_payment"), F.lit(True)).alias("is_first_payment"),
-        "is_debit_order",
+        "is_first_payment", "is_debit_order",
         F.when(has_rate, F.lit(settings.activation_multiplier)).cast("decimal(5,2)").alias("activation_multiplier"),
         F.when(has_rate, F.lit(settings.debit_order_multiplier)).cast("decimal(5,2)").alias("debit_order_multiplier"),
         product.cast("decimal(5,4)").alias("final_rate"),
@@ -144,4 +163,4 @@ def calculate_commission(payments: DataFrame, ledger: DataFrame, balances: DataF
     last = last_cycle or first
     owned = owned_payments(payments, ledger, balances, balance_cap_days)
     cycle = classify_ledger_method(cycle_payments(owned, first, last), lookup)
-    return commission_frame(cycle, first_payment_flags(payments), rates, settings)
+    return commission_frame(with_first_payment_flag(cycle, payments), rates, settings)

@@ -6,14 +6,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from collectra.plans import commission_jobs, diagnostic_jobs, ledger_jobs, ownership_jobs, review_jobs, stream_jobs
+from collectra.plans import (
+    commission_jobs,
+    diagnostic_jobs,
+    ledger_jobs,
+    operation_jobs,
+    ownership_jobs,
+    review_jobs,
+    stream_jobs,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     out: dict[str, Job] = {}
-    for module in (ownership_jobs, ledger_jobs, commission_jobs, diagnostic_jobs, stream_jobs, review_jobs):
+    for module in (ownership_jobs, ledger_jobs, commission_jobs, diagnostic_jobs, stream_jobs, review_jobs,
+                   operation_jobs):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and _is_job(fn):
@@ -23,4 +32,5 @@ def jobs() -> dict[str, Job]:
 
 def _is_job(fn) -> bool:
     code = getattr(fn, "__code__", None)
-    return bool(code) and code.co_argcount == 2 and code.co_varnames[:2] == ("spark", "root")
+    required = code.co_argcount - len(fn.__defaults__ or ()) if code else 0
+    return required == 2 and code.co_varnames[:2] == ("spark", "root")

@@ -70,21 +70,27 @@ def effective_client_rates(spark: SparkSession, root: str) -> DataFrame:
     return C.client_rate_calendar(Inputs(spark, root).rates, p.first_day, p.last_day)
 
 
-def daily_commission_cycle(spark: SparkSession, root: str) -> DataFrame:
-    """Compute and store the default daily cycle; returns the stored cycle."""
+def daily_commission_cycle(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Compute and store the default daily cycle; returns the stored cycle.
+
+    ``path`` is the commission store, whose cycle is replaced; by default a new one.
+    """
     i = Inputs(spark, root)
     d = COMMISSION.default_cycle
-    path = run_folder(spark, "commissions")
-    write_commissions(spark, commission_rows(i, d, d), path, d, d, COMMISSION.as_of)
+    path = path or run_folder(spark, "commissions")
+    write_commissions(spark, lambda: commission_rows(i, d, d), path, d, d, COMMISSION.as_of)
     return read_commissions(spark, path).where(F.col("cycle_date") == F.lit(d))
 
 
-def commission_cycle_range(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill every daily cycle of the default range in one job; returns the stored cycles."""
+def commission_cycle_range(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Backfill every daily cycle of the default range in one job; returns the stored cycles.
+
+    ``path`` is the commission store, whose cycles are replaced; by default a new one.
+    """
     i = Inputs(spark, root)
     first, last = COMMISSION.cycle_range()
-    path = run_folder(spark, "commissions")
-    write_commissions(spark, commission_rows(i, first, last), path, first, last, COMMISSION.as_of)
+    path = path or run_folder(spark, "commissions")
+    write_commissions(spark, lambda: commission_rows(i, first, last), path, first, last, COMMISSION.as_of)
     return read_commissions(spark, path).where(F.col("cycle_date").between(first, last))
 
 

@@ -34,6 +34,13 @@ BATCH = {
 }
 
 
+# Which payments count for first-payment flags in the shared commission prelude.
+KNOWN = {
+    "all": "true",
+    "loaded": "CAST(q.loaded_ts AS DATE) <= CAST(o.payment_ts AS DATE)",
+}
+
+
 def _expand(prelude: str, args: list[str]) -> str:
     text = _read(prelude)
     if prelude == "_candidates":
@@ -43,6 +50,7 @@ def _expand(prelude: str, args: list[str]) -> str:
         text = text.replace("__TAKEOVER__", TAKEOVER[args[0]])
     if prelude == "_commission" and args:
         text = text.replace("__FIRST__", args[0]).replace("__LAST__", args[1])
+        text = text.replace("__KNOWN__", KNOWN[args[2] if len(args) > 2 else "all"])
     return text
 
 

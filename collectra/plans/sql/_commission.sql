@@ -2,7 +2,8 @@
 , rates AS (SELECT DISTINCT * FROM client_rate_periods)
 , cyc AS (
     SELECT o.*, CAST(o.payment_ts AS DATE) AS cycle_date, c.is_debit_order,
-           NOT EXISTS (SELECT 1 FROM payments q WHERE q.matter_id = o.matter_id AND q.payment_ts < o.payment_ts)
+           NOT EXISTS (SELECT 1 FROM payments q WHERE q.matter_id = o.matter_id AND q.payment_ts < o.payment_ts
+                       AND __KNOWN__)
                AS is_first_payment,
            (SELECT r.agent_rate FROM rates r
              WHERE r.client_id = o.client_id AND CAST(o.payment_ts AS DATE) BETWEEN r.from_date AND r.to_date

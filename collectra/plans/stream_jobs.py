@@ -53,9 +53,12 @@ def batch_dependence_differences(spark: SparkSession, root: str) -> DataFrame:
                                  "a_process_version", "b_process_version")
 
 
-def stream_promise_ownership(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the promise feed through daily ownership batches; returns the ledger after the last one."""
-    folder = run_folder(spark, "ownership_stream")
+def stream_promise_ownership(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Stream the promise feed through daily ownership batches; returns the ledger after the last one.
+
+    ``path`` holds the store and progress of an earlier run to continue; by default a new folder.
+    """
+    folder = path or run_folder(spark, "ownership_stream")
     stream = OS.DailyOwnershipStream(spark, Inputs(spark, root), f"{folder}/store", DEFAULT)
     return stream.run(OS.promise_stream_source(spark, root), f"{folder}/checkpoint").select(*LEDGER_COLUMNS)
 

@@ -1,17 +1,24 @@
 """Commission results stored by cycle date.
 
-A run replaces each requested cycle whole through dynamic partition
-overwrite, so re-running a cycle never adds rows; a requested cycle that
-comes back empty is overwritten with an empty partition; cycles outside the
-request are untouched. On failure nothing is stored, one keyless error row
-is logged and the error is raised again.
+Layout under the store folder::
+
+    runs/run=<id>/cycle_date=<day>/                    rows of one run
+    published/<seq>_<first day>_<last day>_<id>        marker of a finished run; written last
+    _errors/                                           error log, appended
+
+The stored rows of a cycle are those of the latest finished run that covers
+it. A run so replaces all its cycles at once, those that come back empty
+included, re-running a cycle never adds rows, and other cycles are untouched.
+On failure nothing becomes visible, one keyless error row is logged and the
+error is raised again. One writer is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,33 +45,48 @@ def _days(first: date, last: date) -> list[date]:
     return [first + timedelta(days=n) for n in range((last - first).days + 1)]
 
 
-def write_commissions(spark: SparkSession, rows: DataFrame, path: str, first: date, last: date,
-                      when: datetime) -> None:
-    """Store the rows of cycles ``first``..``last``, replacing exactly those cycles."""
-    # Computed once for the write and the list of cycles present. The plan is
-    # deterministic, so a lost cached block is recomputed to the same rows.
-    rows = rows.select(*COLUMNS).where(F.col("cycle_date").between(first, last)).persist(StorageLevel.MEMORY_AND_DISK)
+def _markers(spark: SparkSession, path: str) -> list[str]:
+    return [n for n in files.list_names(spark, f"{path}/published") if not n.endswith(".writing")]
+
+
+def run_of_cycle(spark: SparkSession, path: str) -> dict[date, str]:
+    """The run whose rows count, for every cycle that was ever stored."""
+    latest: dict[date, str] = {}
+    for marker in _markers(spark, path):
+        _, first, last, run = marker.split("_")
+        latest.update(dict.fromkeys(_days(date.fromisoformat(first), date.fromisoformat(last)), run))
+    return latest
+
+
+def write_commissions(spark: SparkSession, rows: DataFrame | Callable[[], DataFrame], path: str, first: date,
+                      last: date, when: datetime) -> None:
+    """Store the rows of cycles ``first``..``last``, replacing exactly those cycles.
+
+    Give a function for ``rows`` to have failures to read the input or to
+    build the plan logged as well.
+    """
+    run = uuid.uuid4().hex
     try:
-        (rows.hint("rebalance", "cycle_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("cycle_date").parquet(path))
-        requested = {d.isoformat() for d in _days(first, last)}
-        stored = {n.split("=", 1)[1] for n in files.list_names(spark, path) if n.startswith("cycle_date=")}
-        present = {r[0].isoformat() for r in rows.select("cycle_date").distinct().collect()}
-        empty = spark.createDataFrame([], T.StructType(COMMISSION_SCHEMA.fields[:-1]))
-        for day in sorted((requested & stored) - present):
-            empty.write.mode("overwrite").parquet(f"{path}/cycle_date={day}")
+        rows = rows() if callable(rows) else rows
+        (rows.select(*COLUMNS).where(F.col("cycle_date").between(first, last)).hint("rebalance", "cycle_date")
+         .write.partitionBy("cycle_date").parquet(f"{path}/runs/run={run}"))
+        seq = len(_markers(spark, path)) + 1
+        files.write_marker(spark, f"{path}/published/{seq:08d}_{first}_{last}_{run}", run)
     except Exception as exc:
         try:
             error_rows(spark, None, exc, "calculate_commission", when).write.mode("append").parquet(
                 f"{path}/_errors")
         finally:
             raise exc
-    finally:
-        rows.unpersist()
 
 
 def read_commissions(spark: SparkSession, path: str) -> DataFrame:
     """All stored cycles; no rows when none was ever stored."""
-    if not any(name.startswith("cycle_date=") for name in files.list_names(spark, path)):
+    latest = run_of_cycle(spark, path)
+    if not latest:
         return spark.createDataFrame([], COMMISSION_SCHEMA)
-    return spark.read.schema(COMMISSION_SCHEMA).option("basePath", path).parquet(f"{path}/cycle_date=*")
+    stored = spark.read.schema(T.StructType([*COMMISSION_SCHEMA.fields, T.StructField("run", T.StringType())])).option(
+        "basePath", f"{path}/runs").parquet(f"{path}/runs")
+    # One short row per calendar day.
+    valid = spark.createDataFrame(list(latest.items()), "cycle_date date, run string")
+    return stored.join(F.broadcast(valid), ["cycle_date", "run"], "left_semi").select(*COLUMNS)

@@ -93,8 +93,7 @@ def test_failed_cycle_write_stores_nothing_and_logs_one_row(spark, scratch):
         "commission", F.raise_error(F.lit("rate service down")).cast("decimal(18,2)"))
     with pytest.raises(Exception):
         write_commissions(spark, broken, path, d, d, datetime(2025, 7, 1))
-    written = [n for n in os.listdir(path) if n.startswith("cycle_date=")] if os.path.isdir(path) else []
-    assert written == []
+    assert read_commissions(spark, path).count() == 0
     errors = spark.read.parquet(os.path.join(path, "_errors"))
     assert errors.count() == 1 and errors.first()["ptp_id"] is None
 
@@ -144,3 +143,17 @@ def test_a_first_cycle_without_payments_returns_no_rows(spark, scratch):
     write_commissions(spark, spark.createDataFrame([], COMMISSION_SCHEMA), f"{scratch}/store", day, day, datetime(2025, 7, 1))
     stored = read_commissions(spark, f"{scratch}/store")
     assert stored.count() == 0 and stored.columns == COMMISSION_SCHEMA.names
+
+
+def test_a_failure_to_plan_is_logged_and_keeps_the_stored_cycle(spark, scratch):
+    import pytest
+
+    from collectra.sinks.commissions import COMMISSION_SCHEMA
+
+    day = date(2025, 6, 30)
+    row = [1, 1, 7, datetime(2025, 6, 30, 9), *[None] * 10, day]
+    write_commissions(spark, spark.createDataFrame([row], COMMISSION_SCHEMA), scratch, day, day, datetime(2025, 7, 1))
+    with pytest.raises(Exception):
+        write_commissions(spark, lambda: spark.read.parquet(f"{scratch}/missing"), scratch, day, day, datetime(2025, 7, 1))
+    assert spark.read.parquet(f"{scratch}/_errors").count() == 1
+    assert read_commissions(spark, scratch).count() == 1
