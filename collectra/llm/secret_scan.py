@@ -32,9 +32,12 @@ STRUCTURE_KINDS = ("private_key", "openssh_key", "signed_token")
 KINDS = PATTERN_KINDS + STRUCTURE_KINDS
 
 SSH_MAGIC = b"openssh-key-v1\0"
-# Runs whose first bytes can begin an ASN.1 sequence (0x30) or an OpenSSH key, in base64 and in hex.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-I]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{6}")
-BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]+(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# Runs whose first bytes can begin an ASN.1 sequence (0x30) or an OpenSSH key, in base64 and in hex. In base64 they may
+# follow the dashes of a PEM header or an escaped line end directly.
+BASE64_KEY = re.compile(
+    r"(?:(?<![A-Za-z0-9+/_-])|(?<=-----)|(?<=\\[nrt]))(?:M[A-I]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{6}")
+# A line of base64 and what may part it from the next: line ends, also escaped ones, indentation and spaces.
+BASE64_LINE = re.compile(r"([A-Za-z0-9+/_-]+)(?:\s|\\+[nrt\r\n])*")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee])[0-9A-Fa-f]{40,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]*){2,4}")
 
@@ -123,21 +126,29 @@ def _base64_bytes(text: str) -> bytes:
     return base64.b64decode(text.replace("-", "+").replace("_", "/"))
 
 
+def _base64_places(text: str, start: int, needed: int | None) -> list[int]:
+    """Where the first ``needed`` base64 characters from ``start`` on stand, over any number of lines; None takes all."""
+    places: list[int] = []
+    while (needed is None or len(places) < needed) and (line := BASE64_LINE.match(text, start)):
+        places.extend(range(*line.span(1)))
+        start = line.end()
+    return places[:needed]
+
+
 def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
     done = 0
     for found in BASE64_KEY.finditer(text):
         start = found.start()
         head = _base64_bytes(text[start:start + 8])
         outer = element(head, 0)
-        if start < done or (head[0] == SEQUENCE and outer is None):
+        if start < done or (head[0] == SEQUENCE and (outer is None or head[outer[1]] not in (INTEGER, SEQUENCE))):
             continue
         # An ASN.1 header says how many characters to decode.
         needed = -(-outer[2] * 4 // 3) if head[0] == SEQUENCE else None
-        lines = BASE64_LINES.match(text, start, len(text) if needed is None else min(len(text), start + 2 * needed + 4))
-        places = [k for k in range(start, lines.end()) if text[k] not in "\r\n="]
+        places = _base64_places(text, start, needed)
         if needed and len(places) < needed:
             continue
-        key = key_in(_base64_bytes("".join(text[k] for k in places[:needed])))
+        key = key_in(_base64_bytes("".join(text[k] for k in places)))
         if key:
             kind, size = key
             done = places[-(-size * 4 // 3) - 1] + 1
