@@ -39,7 +39,9 @@ BASE64_KEY = re.compile(
 # A line of base64 and what may part it from the next: line ends, also escaped ones, indentation and spaces.
 BASE64_LINE = re.compile(r"([A-Za-z0-9+/_-]+)(?:\s|\\+[nrt\r\n])*")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee])[0-9A-Fa-f]{40,}")
-SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]*){2,4}")
+TOKEN_HEADER = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+(?=\.)")
+# What follows the header of a signed and of an encrypted token.
+SIGNED_REST, ENCRYPTED_REST = (re.compile(rf"(?:\.[A-Za-z0-9_-]*){{{n}}}") for n in (2, 4))
 
 INTEGER, BIT_STRING, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
 
@@ -163,15 +165,20 @@ def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def signed_tokens(text: str) -> Iterator[tuple[str, int, int]]:
-    for found in SIGNED_TOKEN.finditer(text):
-        parts = found[0].split(".")
+    """Tokens whose header names an algorithm; it also says how many segments follow, so a full stop after them stays out."""
+    done = 0
+    for found in TOKEN_HEADER.finditer(text):
+        if found.start() < done:
+            continue
         try:
-            header = json.loads(_base64_bytes(parts[0]))
-            _base64_bytes(parts[1])
+            header = json.loads(_base64_bytes(found[0]))
         except (ValueError, binascii.Error, RecursionError):
             continue
-        if isinstance(header, dict) and isinstance(header.get("alg"), str) and len(parts) == (5 if "enc" in header else 3):
-            yield "signed_token", found.start(), found.end()
+        if isinstance(header, dict) and isinstance(header.get("alg"), str):
+            rest = (ENCRYPTED_REST if "enc" in header else SIGNED_REST).match(text, found.end())
+            if rest:
+                done = rest.end()
+                yield "signed_token", found.start(), done
 
 
 def secrets_in(text: str | None) -> list[tuple[str, int, int]]:
