@@ -2,8 +2,8 @@
 
 Templates are the full texts of common licences, their standard headers,
 SPDX lines and the usual one-line notices. The lines of a text, its
-paragraphs of several lines, and the whole text if it has several paragraphs,
-are compared with them.
+paragraphs of several lines, the whole text if it has several paragraphs, and
+runs of words anywhere in it are compared with them.
 
 Two texts of a and b bigrams reach a Dice coefficient of t only if a lies
 between b t / (2 - t) and b (2 - t) / t, and then they share at least
@@ -85,6 +85,11 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
 
 WORD = r"[\p{L}\p{N}]+"
 
+# Runs are sought among stretches of up to so many times the size of a template, and up to the largest that can match.
+REACHES = (1.0, 1.2)
+# Places are scaled to this many units per template size, so that one window frame serves all templates.
+UNITS = 1 << 20
+
 
 @cache
 def common_templates() -> dict[str, tuple[str, ...]]:
@@ -124,9 +129,10 @@ def find_notices(docs: DataFrame, templates: Mapping[str, str | Sequence[str]] |
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per part of a text that matches a template: ``id_col``, ``part``, ``place``, ``license``, ``dice``.
 
-    ``part`` is line, paragraph or text and ``place`` counts such parts from
-    0. A part is given the licence it is most like; equals go to the name that sorts
-    first.
+    ``part`` is line, paragraph, text or run. ``place`` counts such parts from
+    0; for a run it is the number of words before it. A part is given the
+    licence it is most like; equals go to the name that sorts first. A run is
+    listed unless other parts, or runs that match more, take over half of its words.
     Repeated bigrams count as often as both sides have them. Null and
     empty texts match nothing; rows that repeat an id and text count once.
     ``templates`` has one or several texts of at least two words for each
@@ -139,7 +145,14 @@ def find_notices(docs: DataFrame, templates: Mapping[str, str | Sequence[str]] |
         "bigrams", _bigrams(F.col("content"))).where(f"exists(bigrams, b -> b in ({selected}))").drop("bigrams")
     suspects = checkpointed(suspects.distinct().withColumn("doc", F.monotonically_increasing_id()))
     parts = _matching_parts(suspects, known, threshold)
-    return parts.join(suspects.select("doc", "id"), "doc").select(F.col("id").alias(id_col), "part", "place", "license", "dice")
+    runs = _matching_runs(suspects, known, threshold)
+    matches = checkpointed(parts.unionByName(runs).withColumn("match", F.monotonically_increasing_id()))
+    # Each word goes to a line, paragraph or text if one matches there, else to the run that matches most.
+    words = matches.select("doc", "match", F.struct(F.col("part") != "run", "excess", -F.col("match")).alias("claim"),
+                           F.explode(F.sequence("first", F.col("first") + F.col("own_size"))).alias("word"))
+    owned = words.groupBy("doc", "word").agg(F.max_by("match", "claim").alias("match")).groupBy("match").agg(F.count("*").alias("owned"))
+    kept = matches.join(owned, "match", "left").where((F.col("part") != "run") | (2 * F.col("owned") >= F.col("own_size") + 1))
+    return kept.join(suspects.select("doc", "id"), "doc").select(F.col("id").alias(id_col), "part", "place", "license", "dice")
 
 
 def _matching_parts(suspects: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
@@ -159,6 +172,40 @@ def _matching_parts(suspects: DataFrame, known: DataFrame, threshold: float) ->
     return _best(met, ["doc", "part", "place", "first", "own_size"], threshold)
 
 
+def _matching_runs(suspects: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Runs of words that match, whatever lines they stand on.
+
+    For each place where a template's bigram ends a stretch, the best start
+    is sought by the plain number of bigrams found; the best of the stretches
+    near each other is then compared exactly.
+    """
+    met = suspects.select("doc", F.posexplode(_bigrams(F.col("content"))).alias("at", "bigram")).join(F.broadcast(known), "bigram")
+    by_template = Window.partitionBy("doc", "template")
+    met = met.withColumn("found", F.count("*").over(by_template)).where("found >= least").withColumn(
+        "scaled", (F.col("at") / F.col("size") * UNITS).cast("long"))
+    in_order = by_template.orderBy("at")
+    numbered = met.withColumn("number", F.row_number().over(in_order)).withColumn(
+        "start", F.struct((2 * (F.col("number") - 1) - threshold * F.col("at")).alias("cost"), "at", "number"))
+
+    def stretch(reach: float) -> Column:
+        start = F.min("start").over(by_template.orderBy("scaled").rangeBetween(8 - int(reach * UNITS), 0))
+        own_size = F.col("at") - start["at"] + 1
+        shared = F.least(F.col("number") - start["number"] + 1, F.col("size"))
+        return F.struct((2 * shared - threshold * (own_size + F.col("size"))).alias("excess"), -own_size, start["at"].alias("first"))
+
+    ends = numbered.withColumn("run", F.greatest(*(stretch(reach) for reach in (*REACHES, (2 - threshold) / threshold))))
+    rank = F.struct("run.excess", -F.col("at"))
+    near = by_template.orderBy("scaled").rangeBetween(8 - UNITS, UNITS - 8)
+    chosen = ends.withColumn("rank", rank).withColumn("highest", F.max("rank").over(near)).withColumn("end", F.when(
+        (F.col("rank") == F.col("highest")) & (F.col("run.excess") >= -1e-9), F.struct(F.col("run.first").alias("first"), F.col("at").alias("last"))))
+    following = in_order.rowsBetween(0, Window.unboundedFollowing)
+    inside = chosen.withColumn("end", F.first("end", ignorenulls=True).over(following)).where("at >= end.first")
+    return _best(inside.select(
+        "doc", F.lit("run").alias("part"), F.col("end.first").alias("place"), F.col("end.first").cast("long").alias("first"),
+        (F.col("end.last") - F.col("end.first") + 1).alias("own_size"), "template", "license", "size", "bigram", "times"),
+        ["doc", "part", "place", "first", "own_size"], threshold)
+
+
 def _best(met: DataFrame, part: list[str], threshold: float) -> DataFrame:
     """``part``, ``license``, ``dice`` and ``excess`` (shared bigrams beyond the threshold) of what reaches the threshold."""
     common = met.groupBy(*part, "template", "license", "size", "bigram", "times").agg(F.least(F.count("*"), "times").alias("common"))
