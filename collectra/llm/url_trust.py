@@ -1,9 +1,9 @@
 """URL verdicts from curated rules and from trust that spreads over the link graph of hosts.
 
 Rules decide the urls they fit. For all others the host decides: trust flows
-from hosts with allowed pages along links, distrust flows from blocked hosts
-against them, to the hosts that link there. A host with more distrust than
-trust, and with a notable part of all distrust, is blocked.
+from hosts with allowed pages along links, distrust flows from hosts with
+blocked pages against them, to the hosts that link there. A host to which links
+bring more distrust than it has trust, and a notable part of all distrust, is blocked.
 """
 
 from __future__ import annotations
@@ -101,12 +101,12 @@ def judge(pages: DataFrame, rules: Sequence[UrlRule], damping: float = 0.7, tole
     """One row per page: ``id_col``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
     ``rules`` is a curated list that becomes part of the plan. A host seeds
-    trust by the share of its pages that rules allow. It seeds distrust only
-    if rules block more than half of its pages: a blocked section says
-    little about the rest of a host. ``notable`` is the distrust from which
-    a host is blocked, as a multiple of what each host would have if all
-    distrust were spread evenly. ``trust`` and ``distrust`` are 0 where none
-    arrives. Urls that are null or have no host have an empty host and path
+    trust by the share of its pages that rules allow, and distrust by the share
+    that they block. What it seeds itself does not count against it: a blocked
+    section says little about the rest of a host. ``notable`` is the distrust
+    arriving over links from which a host is blocked, as a multiple of what each host would
+    have if all distrust were spread evenly. ``trust`` and ``distrust`` include
+    what a host seeds, and are 0 where there is none. Urls that are null or have no host have an empty host and path
     and are allowed. Repeated rows are judged alike.
     """
     url = F.col(url_col)
@@ -116,19 +116,22 @@ def judge(pages: DataFrame, rules: Sequence[UrlRule], damping: float = 0.7, tole
     hosts = checkpointed(ruled.where("host <> ''").groupBy("host").agg(
         F.avg((F.coalesce("found.verdict", F.lit("")) == ALLOW).cast("double")).alias("allowed"),
         F.avg((F.coalesce("found.verdict", F.lit("")) == BLOCK).cast("double")).alias("blocked")))
-    blocked = F.when(F.col("blocked") > 0.5, F.col("blocked")).otherwise(0.0)
-    host_count, all_allowed, all_blocked = hosts.agg(F.count("*"), F.sum("allowed"), F.sum(blocked)).first()
+    host_count, all_allowed, all_blocked = hosts.agg(F.count("*"), F.sum("allowed"), F.sum("blocked")).first()
     seeds = hosts.select("host", F.explode(F.create_map(
-        F.lit("trust"), F.col("allowed") / F.lit(all_allowed or 1.0), F.lit("distrust"), blocked / F.lit(all_blocked or 1.0)
+        F.lit("trust"), F.col("allowed") / F.lit(all_allowed or 1.0), F.lit("distrust"), F.col("blocked") / F.lit(all_blocked or 1.0)
     )).alias("kind", "weight")).where("weight > 0")
     links = host_links(split)
     back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "pages")
     flows = spread(seeds, links.withColumn("kind", F.lit("trust")).unionByName(back), damping, tolerance)
+    own = seeds.where("kind = 'distrust'").select("kind", "host", ((1 - damping) * F.col("weight")).alias("seeded"))
+    flows = flows.withColumn("seeded", F.lit(0.0)).unionByName(own.withColumn("score", F.lit(0.0)))
     scores = flows.groupBy(F.col("host").alias("scored")).agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0)).alias("distrust"))
-    judged = ruled.drop("html").join(scores, F.col("host") == F.col("scored"), "left").fillna(0.0, ["trust", "distrust"])
-    bad = (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= notable * (1 - damping) / max(1, host_count))
+        F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0)).alias("distrust"),
+        F.sum("seeded").alias("seeded"))
+    judged = ruled.drop("html").join(scores, F.col("host") == F.col("scored"), "left").fillna(0.0, ["trust", "distrust", "seeded"])
+    received = F.col("distrust") - F.col("seeded")
+    bad = (received > F.col("trust")) & (received >= notable * (1 - damping) / max(1, host_count))
     return judged.select(
         F.col("page").alias(id_col), "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", F.when(bad, BLOCK).otherwise(ALLOW)).alias("verdict"), "trust", "distrust")
