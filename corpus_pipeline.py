@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and returns the documents it keeps
 with all their columns; the last returns their token ids. Every stage works
-on all that its predecessor kept.
+on all that its predecessor kept. Documents without an id cannot be told
+apart by it, so the stages that drop copies keep all of them.
 """
 
 from __future__ import annotations
@@ -28,17 +29,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of equal texts, and one of rows repeating id and text."""
-    kept = chunk_dedup.exact_duplicates(docs).where("kept").select("doc_id")
+    named, unnamed = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    kept = chunk_dedup.exact_duplicates(named).where("kept").select("doc_id")
     repeated = not kept.groupBy("doc_id").count().where("count > 1").isEmpty()
-    unique = docs.join(kept, "doc_id", "left_semi")
-    return unique.dropDuplicates(["doc_id", "text"]) if repeated else unique
+    unique = named.join(kept, "doc_id", "left_semi")
+    return (unique.dropDuplicates(["doc_id", "text"]) if repeated else unique).unionByName(unnamed)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash_dedup.near_duplicates(docs, shingle_words=3, max_distance=3)
+    named, unnamed = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    groups = simhash_dedup.near_duplicates(named, shingle_words=3, max_distance=3)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return named.join(kept, "doc_id", "left_semi").unionByName(unnamed)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

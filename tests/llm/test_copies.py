@@ -1,11 +1,13 @@
 import re
 from collections import defaultdict
 
+import corpus_pipeline
 import pytest
 import xxhash
 
 from collectra.llm import chunk_dedup, simhash_dedup
 from collectra.llm.components import connected_components
+from pyspark.sql import functions as F
 from texts import ODD, PROSE, documents
 
 LONG = " ".join(f"{word}{n}" for n in range(400) for word in PROSE["en"].split())
@@ -64,3 +66,10 @@ def test_empty_tables(spark):
     none = documents(spark, [])
     assert chunk_dedup.exact_duplicates(none).count() == 0
     assert simhash_dedup.near_duplicates(none).count() == 0
+
+
+def test_documents_without_id_are_kept(spark):
+    docs = documents(spark, [PROSE["en"], PROSE["en"], PROSE["de"], PROSE["fr"]]).withColumn("doc_id", F.expr("if(doc_id < 2, doc_id, null)"))
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()]
+        assert sorted(kept, key=str) == sorted([(0, PROSE["en"]), (None, PROSE["de"]), (None, PROSE["fr"])], key=str)
