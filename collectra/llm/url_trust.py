@@ -78,7 +78,7 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float)
     ``links`` has ``kind``, ``source``, ``target`` and ``pages``. Each round
     passes the damped scores that arrived last on to the linked hosts and
     adds them up; rounds end when what still moves is below ``tolerance``,
-    so their number depends on the damping, not on the graph.
+    so their number depends on the damping and the logarithm of the tolerance.
     """
     out = links.groupBy("kind", "source").agg(F.sum("pages").alias("all_pages"))
     shares = checkpointed(links.join(out, ["kind", "source"]).select(
@@ -105,8 +105,9 @@ def judge(pages: DataFrame, rules: Sequence[UrlRule], damping: float = 0.7, tole
     that they block. What it seeds itself does not count against it: a blocked
     section says little about the rest of a host. ``notable`` is the distrust
     arriving over links from which a host is blocked, as a multiple of what each host would
-    have if all distrust were spread evenly. ``trust`` and ``distrust`` include
-    what a host seeds, and are 0 where there is none. Urls that are null or have no host have an empty host and path
+    have if all distrust were spread evenly; ``tolerance`` is what may stay
+    unspread, in the same unit. ``trust`` and ``distrust`` include what a host seeds, and
+    are 0 where there is none. Urls that are null or have no host have an empty host and path
     and are allowed. Repeated rows are judged alike.
     """
     url = F.col(url_col)
@@ -122,7 +123,8 @@ def judge(pages: DataFrame, rules: Sequence[UrlRule], damping: float = 0.7, tole
     )).alias("kind", "weight")).where("weight > 0")
     links = host_links(split)
     back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "pages")
-    flows = spread(seeds, links.withColumn("kind", F.lit("trust")).unionByName(back), damping, tolerance)
+    even = (1 - damping) / max(1, host_count)
+    flows = spread(seeds, links.withColumn("kind", F.lit("trust")).unionByName(back), damping, tolerance * even)
     own = seeds.where("kind = 'distrust'").select("kind", "host", ((1 - damping) * F.col("weight")).alias("seeded"))
     flows = flows.withColumn("seeded", F.lit(0.0)).unionByName(own.withColumn("score", F.lit(0.0)))
     scores = flows.groupBy(F.col("host").alias("scored")).agg(
@@ -131,7 +133,7 @@ def judge(pages: DataFrame, rules: Sequence[UrlRule], damping: float = 0.7, tole
         F.sum("seeded").alias("seeded"))
     judged = ruled.drop("html").join(scores, F.col("host") == F.col("scored"), "left").fillna(0.0, ["trust", "distrust", "seeded"])
     received = F.col("distrust") - F.col("seeded")
-    bad = (received > F.col("trust")) & (received >= notable * (1 - damping) / max(1, host_count))
+    bad = (received > F.col("trust")) & (received >= notable * even)
     return judged.select(
         F.col("page").alias(id_col), "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", F.when(bad, BLOCK).otherwise(ALLOW)).alias("verdict"), "trust", "distrust")
