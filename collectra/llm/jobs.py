@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,16 @@ from collectra.llm import (
     chunk_dedup,
     language_id,
     license_scan,
+    quality_rules,
     secret_scan,
     simhash_dedup,
     source_mix,
     toxicity,
     url_trust,
+    vector_codes,
     vector_topk,
 )
+from collectra.llm.stored import stored
 from collectra.llm.url_trust import UrlRule
 
 
@@ -119,3 +123,24 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one, by the inner product of quantised components."""
     vectors = _table(spark, root, "embeddings").select("vec_id", vector_topk.quantised(F.col("embedding")).alias("embedding"))
     return vector_topk.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labels of two thirds of them."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    held_out = _fold("doc_id", 3) == 1
+    model = quality_rules.train(docs, labels.where(~held_out))
+    return quality_rules.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """A 16-byte code for every vector, with its error and that of all vectors of the same label."""
+    vectors = _table(spark, root, "embeddings").select(
+        "vec_id", "label", vector_topk.quantised(F.col("embedding")).alias("embedding"))
+    books = vector_codes.train(vectors, parts=16, entries=64, rounds=2)
+    coded = vector_codes.encode(vectors, books, keep=("label",))
+    of_label = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
