@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collectra.llm.arrow import bound_batches
+from collectra.llm.stored import stored
 from collectra.session import checkpointed
 
 # White space that is not already a single space.
@@ -103,7 +104,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts are equal when they are identical after each run of white space
     has become one space; a null text counts as empty. The row with the
     smallest id of a group stays. Rows that repeat an id are counted each,
-    and share one result when their texts are equal.
+    and share one result when their texts are equal. Rows without an id stay
+    only if none of their group has one; their ``keep_id`` is then null.
     """
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"))
@@ -117,6 +119,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     recipes = checkpointed(as_bytes.select("id", recipe("data").alias("recipe"), F.sha2("data", 256).alias("text_sha256")))
     collisions = _collisions(_chunk_rows(as_bytes, digest_bytes))
     identified = recipes.join(collisions, "id", "left").withColumn("variants", F.coalesce("variants", F.lit("")))
-    groups = identified.groupBy("recipe", "variants").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # A text can have a large share of all rows, such as the empty one.
+    groups = stored(identified.groupBy("recipe", "variants").agg(
+        F.min("id").alias("keep_id"), F.count("*").alias("group_size")), "exact-duplicates")
     return identified.join(groups, ["recipe", "variants"]).select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

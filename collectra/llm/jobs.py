@@ -57,7 +57,7 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix takes of each document when sources weigh 1, 2, 3, 1, ... in order of name."""
     docs = _table(spark, root, "documents")
     plan = source_mix.plan_sources(docs, source_mix.cyclic_weights(docs))
-    sized = docs.select("doc_id", "source", source_mix.size_of("text").alias("size"))
+    sized = docs.select("doc_id", "source", "text", source_mix.size_of("text").alias("size"))
     return source_mix.repetitions(sized, plan).select(
         "doc_id", "size", F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
         (F.col("size") * F.col("mix_repetitions")).alias("taken"), F.col("mix_repetitions").alias("repetitions"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from collectra.llm.arrow import bound_batches
 from collectra.llm.components import connected_components
+from collectra.llm.stored import stored
 from collectra.session import checkpointed
 
 BITS = 64
@@ -78,17 +79,14 @@ def _masks(max_distance: int) -> tuple[list[int], list[list[int]]]:
 
 
 def near_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ids whose fingerprints differ in at most ``max_distance`` bits.
-
-    ``distinct`` has one row (``id``, ``fingerprint``) per fingerprint.
-    """
+    """Pairs ``a`` < ``b`` of the fingerprints in ``distinct`` that differ in at most ``max_distance`` bits."""
     segments, parts = _masks(max_distance)
     m = len(segments)
     keys = [(slot, segments[slot] | parts[(slot + 1) % m][x] | parts[(slot + 1) % m][y])
             for slot in range(m) for x, y in ((0, 1), (0, 2), (1, 2))] if m > 1 else [(0, -1)]
-    keyed = distinct.select("id", "fingerprint", F.explode(F.array(*[
+    keyed = distinct.select("fingerprint", F.explode(F.array(*[
         F.struct(F.lit(n).alias("way"), F.lit(slot).alias("slot"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
-        for n, (slot, mask) in enumerate(keys)])).alias("key")).select("id", "fingerprint", "key.*")
+        for n, (slot, mask) in enumerate(keys)])).alias("key")).select("fingerprint", "key.*")
     differing = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
 
     def chain_fits(slot: int) -> Column:
@@ -101,9 +99,10 @@ def near_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
     from_slot = F.lit(False)
     for slot in range(m):
         from_slot = from_slot | ((F.col("l.slot") == slot) & chain_fits(slot))
-    met = (F.col("l.way") == F.col("r.way")) & (F.col("l.bits") == F.col("r.bits")) & (F.col("l.id") < F.col("r.id"))
+    met = (F.col("l.way") == F.col("r.way")) & (F.col("l.bits") == F.col("r.bits")) & (
+        F.col("l.fingerprint") < F.col("r.fingerprint"))
     return keyed.alias("l").join(keyed.alias("r"), met & from_slot).select(
-        F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+        F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -111,9 +110,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per document: ``id_col``, ``fingerprint`` (signed long) and ``component_id``.
 
     ``component_id`` is the smallest id reachable over links, the row's own
-    included. A text of fewer words than a shingle is one shingle. Null,
-    empty and blank texts have fingerprint 0 and link like any others.
-    Repeated rows share their result.
+    included; it is null only if no reachable row has an id. A text of fewer
+    words than a shingle is one shingle. Null, empty and blank texts have
+    fingerprint 0 and link like any others. Rows are linked by their texts
+    alone: those that repeat an id with another text have their own group.
 
     Equal fingerprints are reduced to one node first, so thousands of copies
     cost one candidate each and no group is compared pair by pair.
@@ -122,6 +122,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marked = checkpointed(fingerprints(docs, id_col, text_col, shingle_words))
     nodes = checkpointed(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
     groups = connected_components(near_pairs(nodes, max_distance))
-    homes = nodes.join(groups, nodes["id"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
+    grouped = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "id", F.coalesce("component", "fingerprint").alias("component"))
+    first = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
+    # A fingerprint can have a large share of all rows, such as that of empty texts.
+    homes = stored(grouped.join(first, "component").select("fingerprint", "component_id"), "near-duplicates")
     return marked.join(homes, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")

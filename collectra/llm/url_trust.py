@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from collectra.llm.stored import stored
 from collectra.session import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
@@ -127,10 +128,11 @@ def judge(pages: DataFrame, rules: Sequence[UrlRule], damping: float = 0.7, tole
     flows = spread(seeds, links.withColumn("kind", F.lit("trust")).unionByName(back), damping, tolerance * even)
     own = seeds.where("kind = 'distrust'").select("kind", "host", ((1 - damping) * F.col("weight")).alias("seeded"))
     flows = flows.withColumn("seeded", F.lit(0.0)).unionByName(own.withColumn("score", F.lit(0.0)))
-    scores = flows.groupBy(F.col("host").alias("scored")).agg(
+    # Scores are joined from a table of their own, because one host can have a large share of all pages.
+    scores = stored(flows.groupBy(F.col("host").alias("scored")).agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0)).alias("distrust"),
-        F.sum("seeded").alias("seeded"))
+        F.sum("seeded").alias("seeded")), "url-trust")
     judged = ruled.drop("html").join(scores, F.col("host") == F.col("scored"), "left").fillna(0.0, ["trust", "distrust", "seeded"])
     received = F.col("distrust") - F.col("seeded")
     bad = (received > F.col("trust")) & (received >= notable * even)

@@ -92,14 +92,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     Both inputs hold whole-number vectors; the score is their inner product,
     exact while it fits 64 bits. A query never finds a vector of its own id;
     fewer than ``k`` others are all returned. Null vectors take no part, and
-    vectors meet only queries of their own length. Rows repeating an id are
-    found once each.
+    vectors meet only queries of their own length. Rows that repeat an id
+    count once, with the smallest of their vectors; those without an id don't
+    count.
 
     A task holds one block of vectors and one of queries, whatever the
     size of the tables.
     """
     def prepared(df: DataFrame) -> DataFrame:
-        rows = df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where("vector is not null")
+        rows = df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(
+            "id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector"))
         return checkpointed(rows.withColumn("dims", F.size("vector")))
 
     vectors, queries = prepared(vectors), prepared(queries)

@@ -73,3 +73,16 @@ def test_documents_without_id_are_kept(spark):
     for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
         kept = [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()]
         assert sorted(kept, key=str) == sorted([(0, PROSE["en"]), (None, PROSE["de"]), (None, PROSE["fr"])], key=str)
+
+
+def test_rows_that_repeat_an_id_are_told_apart(spark):
+    """Two rows have id 5: a near copy of row 3 and another text."""
+    other = " ".join([PROSE["de"]] * 9)
+    rows = [(3, LONG), (5, LONG + " end"), (5, other), (8, other), (8, other), (None, "alone"), (None, LONG)]
+    docs = spark.createDataFrame([(n, t, "x") for n, t in rows], "doc_id long, text string, component_id string")
+    found = {(r.doc_id, r.fingerprint): r.component_id for r in simhash_dedup.near_duplicates(docs, shingle_words=3).collect()}
+    assert set(found.values()) == {3, 5, None}
+    exact = [(r.doc_id, r.text) for r in corpus_pipeline.drop_exact_copies(spark, docs, "").collect()]
+    assert sorted(exact, key=str) == sorted([(3, LONG), (5, LONG + " end"), (5, other), (None, "alone")], key=str)
+    near = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(near, key=str) == sorted([(3, LONG), (5, other), (None, "alone")], key=str)
