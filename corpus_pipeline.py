@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and returns the documents it keeps
 with all their columns; the last returns their token ids. Every stage works
-on all that its predecessor kept. Documents without an id cannot be told
-apart by it, so the stages that drop copies keep all of them.
+on all that its predecessor kept. The stages that drop copies decide for each
+row: documents that share an id, or have none, are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -27,28 +27,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where(known).select(*docs.columns)
 
 
+# What identifies a row among its copies: the smallest id stays, rows without one come last.
+ROW = "struct(doc_id is null as unnamed, doc_id, xxhash64(text) as text)"
+
+
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``__row`` is in ``kept``, and one of those that repeat both id and text."""
+    repeated = not kept.groupBy("__row").count().where("count > 1").isEmpty()
+    left = docs.withColumn("__row", F.expr(ROW)).join(kept, "__row", "left_semi")
+    return (left.dropDuplicates(["__row"]) if repeated else left).select(*docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts, and one of rows repeating id and text."""
-    named, unnamed = docs.where("doc_id is not null"), docs.where("doc_id is null")
-    kept = chunk_dedup.exact_duplicates(named).where("kept").select("doc_id")
-    repeated = not kept.groupBy("doc_id").count().where("count > 1").isEmpty()
-    unique = named.join(kept, "doc_id", "left_semi")
-    return (unique.dropDuplicates(["doc_id", "text"]) if repeated else unique).unionByName(unnamed)
+    """Keep the document with the smallest id of each group of equal texts."""
+    groups = chunk_dedup.exact_duplicates(docs.select(F.expr(ROW).alias("__row"), "text"), id_col="__row")
+    return _only(docs, groups.where("kept").select("__row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    named, unnamed = docs.where("doc_id is not null"), docs.where("doc_id is null")
-    groups = simhash_dedup.near_duplicates(named, shingle_words=3, max_distance=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return named.join(kept, "doc_id", "left_semi").unionByName(unnamed)
+    groups = simhash_dedup.near_duplicates(docs.select(F.expr(ROW).alias("__row"), "text"), id_col="__row", shingle_words=3, max_distance=3)
+    return _only(docs, groups.where("__row = component_id").select("__row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its target weight; a document taken several times is as many rows."""
     plan = source_mix.plan_sources(docs, source_mix.cyclic_weights(docs))
-    mixed = source_mix.repetitions(docs, plan).where("mix_repetitions > 0")
-    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("mix_repetitions")))).select(*docs.columns)
+    mixed = source_mix.repetitions(docs, plan, prefix="__mix_").where("__mix_repetitions > 0")
+    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__mix_repetitions")))).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
