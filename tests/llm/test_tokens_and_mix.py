@@ -57,13 +57,13 @@ def test_empty_tables(spark):
 
 
 def test_small_sources_come_near_their_target(spark):
-    """Thirty documents of very different sizes for each source, some without an id."""
+    """Eighty documents of very different sizes for each source, some without an id."""
     random = np.random.default_rng(8)
-    sizes = (10 ** random.uniform(0, 3.5, 120)).astype(int)
+    sizes = (10 ** random.uniform(0, 3.5, 320)).astype(int)
     texts = [("w " * size)[:-1] + f" {n}" for n, size in enumerate(sizes)]
-    docs = documents(spark, texts, sources=["abcd"[n % 4] for n in range(120)]).selectExpr(
+    docs = documents(spark, texts, sources=["abcd"[n % 4] for n in range(320)]).selectExpr(
         "if(doc_id % 8 < 4, doc_id, null) doc_id", "text", "source", "1 mix_target")
     plan = source_mix.plan_sources(docs, source_mix.cyclic_weights(docs))
     mixed = source_mix.repetitions(docs, plan, prefix="of_").selectExpr("source", "of_target", "of_repetitions * size(split(text, ' ')) n")
     for row in mixed.groupBy("source", "of_target").sum("n").collect():
-        assert abs(row[2] - row[1]) <= 0.05 * row[1]
+        assert abs(row[2] - row[1]) <= 0.02 * row[1]
