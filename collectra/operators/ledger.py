@@ -39,16 +39,20 @@ def takeover_condition(takeover: str, w_user: Column, w_rule: Column, w_score: C
     return F.coalesce(cond, F.lit(False))
 
 
-def merge_frame(ledger: DataFrame, winners: DataFrame, takeover: str = TAKEOVER_ALWAYS) -> DataFrame:
+def merge_frame(ledger: DataFrame, winners: DataFrame, takeover: str = TAKEOVER_ALWAYS,
+                winners_only: bool = False) -> DataFrame:
     """Ledger joined with the batch's winners, with the merged row and what changed.
 
+    With ``winners_only``, ledger rows without a winner, which never change,
+    are left out.
+
     Columns: the merged ledger columns, ``action`` ('INSERT', 'UPDATE' or
     null when unchanged), the stored owner and score before the change, and
     the winner's promise, method, settlement flag and credit.
     """
     l = ledger.select([F.col(c).alias(f"l_{c}") for c in LEDGER_COLUMNS])
     w = winners.select(F.col("payment_id").alias("w_payment_id"), *[F.col(c).alias(f"w_{c}") for c in _WINNER_FIELDS])
-    j = l.join(w, F.col("l_payment_id") == F.col("w_payment_id"), "full_outer")
+    j = l.join(w, F.col("l_payment_id") == F.col("w_payment_id"), "right" if winners_only else "full_outer")
 
     stored = F.col("l_payment_id").isNotNull()
     won = F.col("w_payment_id").isNotNull()

@@ -140,22 +140,24 @@ def ingest_matter_arrangements(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, "matter_arrangements", clean, aside, schemas.MATTER_ARRANGEMENTS)
 
 
-def load_ownership_configuration(spark: SparkSession, root: str) -> DataFrame:
-    """Validated configuration: one resolved row per rule; any violation fails the run."""
+def load_ownership_configuration(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Validated configuration: one resolved row per rule; any violation fails the run and writes nothing.
+
+    ``path`` is a new folder for the configuration that later runs read their
+    tables from; by default one of this run.
+    """
     from collectra.sources.seeds import read_with_defaults
     from collectra.sources.tables import table_path
 
     tables = {name: read_with_defaults(spark, name, table_path(root, name), DEFAULT.as_of)
               for name in ("method_categories", "method_mappings", "ownership_rules")}
     i = Inputs(spark, root, tables)
-    folder = run_folder(spark, "configuration")
-    problems = Q.configuration_problems(i.categories, i.mappings, i.rules)
-    if not problems.isEmpty():
-        problems.write.parquet(f"{folder}/problems")
-        found = spark.read.parquet(f"{folder}/problems")
-        raise Q.ConfigurationError(f"{found.count()} problems, listed in {folder}/problems; one is: {found.first()['problem']}")
-    resolved = Q.resolved_rules(i.categories, i.mappings, i.rules)
-    resolved.write.parquet(f"{folder}/rules")
-    i.categories.write.parquet(f"{folder}/method_categories")
-    i.mappings.write.parquet(f"{folder}/method_mappings")
-    return spark.read.parquet(f"{folder}/rules")
+    # Configuration is entered by hand: a few rows, and no more problems than those can have.
+    problems = [r["problem"] for r in Q.configuration_problems(i.categories, i.mappings, i.rules).collect()]
+    if problems:
+        raise Q.ConfigurationError("\n".join(sorted(problems)))
+    folder = path or run_folder(spark, "configuration")
+    for name, table in tables.items():
+        table.write.parquet(table_path(folder, name))
+    Q.resolved_rules(i.categories, i.mappings, i.rules).write.parquet(table_path(folder, "resolved_rules"))
+    return spark.read.parquet(table_path(folder, "resolved_rules"))

@@ -90,18 +90,25 @@ def ownerless_ledger_payments(spark: SparkSession, root: str) -> DataFrame:
     return missing.join(ledger, "payment_id").select("payment_id", "matter_id", "user_id", "payment_ts", "amount")
 
 
-def assign_payment_ownership(spark: SparkSession, root: str) -> DataFrame:
-    """Run one whole ownership batch of all distinct promises and publish it; returns the new ledger."""
+def assign_payment_ownership(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Run one whole ownership batch of all distinct promises and publish it; returns the new ledger.
+
+    ``path`` is the store of earlier runs, in which a batch that already ran
+    is recognised; by default a new one.
+    """
     i = Inputs(spark, root)
-    store = OwnershipStore(spark, run_folder(spark, "ownership"))
-    ledger = ownership_run.assign_ownership(i, store, i.promise_rows, "all-promises-2025-07-01", DEFAULT)
+    store = OwnershipStore(spark, path or run_folder(spark, "ownership"))
+    ledger = ownership_run.assign_ownership(i, store, lambda: i.promise_rows, "all-promises-2025-07-01", DEFAULT)
     return ledger.select(*LEDGER_COLUMNS)
 
 
-def catch_up_recent_promises(spark: SparkSession, root: str) -> DataFrame:
-    """Re-run ownership over the last 30 days of promises against all payments; returns the new ledger."""
+def catch_up_recent_promises(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Re-run ownership over the last 30 days of promises against all payments; returns the new ledger.
+
+    ``path`` is the store of earlier runs to continue; by default a new one.
+    """
     i = Inputs(spark, root)
-    store = OwnershipStore(spark, run_folder(spark, "ownership"))
-    batch = ownership_run.recent_promises(i.promise_rows, DEFAULT)
-    ledger = ownership_run.assign_ownership(i, store, batch, "catch-up-2025-07-01", DEFAULT)
+    store = OwnershipStore(spark, path or run_folder(spark, "ownership"))
+    ledger = ownership_run.assign_ownership(
+        i, store, lambda: ownership_run.recent_promises(i.promise_rows, DEFAULT), "catch-up-2025-07-01", DEFAULT)
     return ledger.select(*LEDGER_COLUMNS)

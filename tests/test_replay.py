@@ -67,4 +67,5 @@ def test_fold_of_one_batch_equals_merge(spark, data_dir):
     w = M.payment_owner_winners(i.promise_rows, i.payment_rows, i.arrangements, i.method_lookup, i.rules)
     merged = L.merge_ownership(i.ledger, w)
     folded = RP.fold_ledger(i.ledger, w.withColumn("batch_date", F.lit("2025-06-30").cast("date")), "always")
-    assert rows_of(folded.select(*LEDGER_COLUMNS)) == rows_of(merged)
+    won = merged.join(w.select("payment_id"), "payment_id", "left_semi").select(*LEDGER_COLUMNS)
+    assert rows_of(folded.select(*LEDGER_COLUMNS)) == rows_of(won)

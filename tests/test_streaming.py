@@ -65,20 +65,49 @@ def test_promises_of_a_published_day_that_arrive_later_are_processed(spark, data
     assert sorted(done) == sorted(r[0] for r in feed.select("ptp_id").distinct().collect())
 
 
-def test_failed_days_log_each_promise(spark, data_dir, scratch, monkeypatch):
+def test_a_failing_day_keeps_earlier_days_and_is_resumed(spark, data_dir, scratch, monkeypatch):
+    """One of the first twelve load days fails: the days before it stay, it alone is logged, and a new run goes on from it."""
     i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    first = RP.load_day_batches(i.promise_rows)
+    days = sorted(r[0] for r in first.select("batch_date").distinct().collect())[:12]
+    feed = i.promise_rows.where(F.to_date("loaded_ts") <= days[-1])
     stream = OS.DailyOwnershipStream(spark, i, f"{scratch}/store")
-    stream.stage(read_table(spark, "promise_feed", os.path.join(data_dir, "sf0.001")), 0)
+    stream.stage(feed, 0)
+    replay = RP.replay
 
-    def fail(*_):
-        raise ValueError("x" * 5000)
+    def fail(inputs, batches, *rest):
+        if batches.where(F.col("batch_date") == days[9]).count():
+            raise ValueError("x" * 5000)
+        return replay(inputs, batches, *rest)
 
     monkeypatch.setattr(OS.RP, "replay", fail)
     with pytest.raises(ValueError):
         stream.process_pending(complete_only=False)
+    assert [b[4:14] for b in stream.store.published()] == [str(d) for d in days[:9]]
     errors = stream.store.errors()
-    assert errors.count() == i.promise_rows.select("ptp_id").distinct().count()
-    assert errors.first()["message"] == "x" * 5000 and not stream.store.published()
+    failed = first.where(F.col("batch_date") == days[9]).select("ptp_id")
+    assert rows_of(errors.select("ptp_id")) == rows_of(failed) and errors.first()["message"] == "x" * 5000
+
+    monkeypatch.setattr(OS.RP, "replay", replay)
+    restarted = OS.DailyOwnershipStream(spark, i, f"{scratch}/store")
+    assert restarted.process_pending(complete_only=False) == 3
+    whole = replay(i, RP.load_day_batches(feed), i.ledger)
+    assert rows_of(restarted.ledger()) == rows_of(whole.ledger.select(*LEDGER_COLUMNS))
+    assert rows_of(restarted.store.history()) == rows_of(whole.history.select(*schemas.HISTORY_COLUMNS))
+
+
+def test_waiting_promises_are_not_read_from_the_feed_again(spark, data_dir, scratch):
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    days = sorted(r[0] for r in i.promise_rows.select(F.to_date("loaded_ts")).distinct().collect())[:6]
+    stream = OS.DailyOwnershipStream(spark, i, f"{scratch}/store")
+    for epoch, part in enumerate((days[:3], days[3:])):
+        stream.stage(i.promise_rows.where(F.to_date("loaded_ts").isin(part)), epoch)
+        assert stream.process_pending(complete_only=True) == (2, 3)[epoch]
+        _, covered, folders = stream._waiting()
+        assert covered == epoch and len(folders) == 1
+        waiting = spark.read.parquet(*folders)
+        assert [r[0] for r in waiting.select(F.to_date("loaded_ts")).distinct().collect()] == [part[-1]]
+    assert stream.process_pending(complete_only=False) == 1 and stream.process_pending(complete_only=False) == 0
 
 
 def test_payment_stream_restart_drops_repeats(spark, data_dir, scratch):
