@@ -82,13 +82,16 @@ def commissionable_amount(amount: Column, balance: Column, ownership_ts: Column,
     return F.when(F.coalesce(capped, F.lit(False)), balance).otherwise(amount)
 
 
-def bonus_rate(rate: Column, is_first: Column, is_debit: Column,
-               activation: Decimal = Decimal("1.50"), debit: Decimal = Decimal("1.50")) -> Column:
-    """Exact product of the base rate and the bonuses that apply (not rounded)."""
+def bonus_rate(rate: Column, is_first: Column, is_debit: Column, activation: Decimal = Decimal("1.50"),
+               debit: Decimal = Decimal("1.50"), combined: Decimal | None = None) -> Column:
+    """Exact product of the base rate and the bonuses that apply (not rounded).
+
+    Both bonuses multiply unless ``combined`` says what they are worth together.
+    """
     one = F.lit(Decimal("1.00"))
-    act = F.when(F.coalesce(is_first, F.lit(False)), F.lit(activation)).otherwise(one)
-    deb = F.when(F.coalesce(is_debit, F.lit(False)), F.lit(debit)).otherwise(one)
-    return rate * act * deb
+    first, order = F.coalesce(is_first, F.lit(False)), F.coalesce(is_debit, F.lit(False))
+    act, deb = F.when(first, F.lit(activation)).otherwise(one), F.when(order, F.lit(debit)).otherwise(one)
+    return rate * (act * deb if combined is None else F.when(first & order, F.lit(combined)).otherwise(act * deb))
 
 
 def uncapped_commission(amount: Column, product_rate: Column) -> Column:

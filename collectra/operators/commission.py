@@ -2,8 +2,8 @@
 
 Scale notes. The first-payment flag needs every payment's history, so the
 earliest time per matter is aggregated (map-side combined) before any
-filter and joined back; the rate lookup is resolved once per distinct
-(client, day) and joined back, so a hot client costs one lookup per day.
+filter and joined back; overlapping rate periods are resolved once per client,
+so a payment meets one rate at most.
 """
 
 from __future__ import annotations
@@ -82,39 +82,39 @@ def first_payment_flags(payments: DataFrame) -> DataFrame:
         "payment_id", "matter_id", "payment_ts", "is_first_payment")
 
 
-def rate_candidates(days: DataFrame, rates: DataFrame) -> DataFrame:
-    """For distinct (client_id, rate_date), every rate row in force that day (null ``to_date`` never is)."""
-    r = rates.distinct().alias("r")
-    d = days.alias("d")
-    cond = (
-        (F.col("d.client_id") == F.col("r.client_id"))
-        & (F.col("r.from_date") <= F.col("d.rate_date")) & (F.col("d.rate_date") <= F.col("r.to_date"))
-    )
-    return d.join(r, cond).select("d.client_id", "d.rate_date", "r.agent_rate", "r.from_date", "r.to_date")
-
+def rate_periods(rates: DataFrame) -> DataFrame:
+    """Each client's rates as periods that don't overlap, so every day has one row at most.
 
-def effective_rates(days: DataFrame, rates: DataFrame) -> DataFrame:
-    """One rate per (client, day): the latest start, then the latest end, then the highest rate."""
+    Periods are cut wherever one starts or ends. A piece takes the rate that
+    started last among those that hold it, then the one that ends last, then
+    the highest. Rates without an end are never in force. Adds ``first_day``
+    and ``last_day`` of each piece to the columns of its rate.
+    """
+    dated = rates.distinct().where("from_date <= to_date")
+    cuts = dated.select("client_id", F.explode(F.array("from_date", F.date_add("to_date", 1))).alias("first_day")).distinct()
+    following = F.lead("first_day").over(Window.partitionBy("client_id").orderBy("first_day"))
+    pieces = cuts.withColumn("last_day", F.date_sub(following, 1)).where("last_day is not null").alias("p")
+    r = dated.alias("r")
+    held = (F.col("p.client_id") == F.col("r.client_id")) & (F.col("p.first_day") >= F.col("r.from_date")) & (
+        F.col("p.first_day") <= F.col("r.to_date"))
     best = F.max_by(F.struct("agent_rate", "from_date", "to_date"), F.struct("from_date", "to_date", "agent_rate"))
-    return (
-        rate_candidates(days, rates)
-        .groupBy("client_id", "rate_date").agg(best.alias("_r"))
-        .select("client_id", "rate_date", "_r.agent_rate", "_r.from_date", "_r.to_date")
-    )
+    return pieces.join(r, held).groupBy("p.client_id", "p.first_day", "p.last_day").agg(best.alias("_r")).select(
+        "client_id", "first_day", "last_day", "_r.*")
+
+
+def with_rate(rows: DataFrame, rates: DataFrame, day: str = "cycle_date", name: str = "agent_rate") -> DataFrame:
+    """``rows`` with the client's rate in force on their ``day``, null where there is none."""
+    periods = rate_periods(rates).select(F.col("client_id").alias("_client"), "first_day", "last_day", F.col("agent_rate").alias(name))
+    in_force = (F.col("client_id") == F.col("_client")) & F.col(day).between(F.col("first_day"), F.col("last_day"))
+    return rows.join(periods, in_force, "left").drop("_client", "first_day", "last_day")
 
 
 def client_rate_calendar(rates: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Effective rate of every client of the table for each day of a period that has one."""
-    span = (
-        rates.distinct()
-        .where(F.col("to_date").isNotNull())
-        .select("client_id", F.greatest("from_date", R.date_lit(first_day)).alias("_a"),
-                F.least("to_date", R.date_lit(last_day)).alias("_b"))
-        .where(F.col("_a") <= F.col("_b"))
-        .select("client_id", F.explode(F.sequence("_a", "_b")).alias("rate_date"))
-        .distinct()
-    )
-    return effective_rates(span, rates)
+    inside = rate_periods(rates).withColumns({
+        "first_day": F.greatest("first_day", R.date_lit(first_day)), "last_day": F.least("last_day", R.date_lit(last_day))})
+    return inside.where("first_day <= last_day").select(
+        "client_id", F.explode(F.sequence("first_day", "last_day")).alias("rate_date"), "agent_rate", "from_date", "to_date")
 
 
 def commission_frame(cycle: DataFrame, rates: DataFrame,
@@ -126,12 +126,9 @@ def commission_frame(cycle: DataFrame, rates: DataFrame,
     Rows without a rate are kept with null rates, multipliers and commission. Adds the
     exact uncapped product as ``uncapped`` for reports.
     """
-    days = cycle.select("client_id", F.col("cycle_date").alias("rate_date")).where(
-        F.col("client_id").isNotNull()).distinct()
-    rate = effective_rates(days, rates).select("client_id", F.col("rate_date").alias("cycle_date"), "agent_rate")
-    j = cycle.join(rate, ["client_id", "cycle_date"], "left")
+    j = with_rate(cycle, rates)
     product = R.bonus_rate(F.col("agent_rate"), F.col("is_first_payment"), F.col("is_debit_order"),
-                           settings.activation_multiplier, settings.debit_order_multiplier)
+                           settings.activation_multiplier, settings.debit_order_multiplier, settings.combined_multiplier)
     has_rate = F.col("agent_rate").isNotNull()
     raw = R.uncapped_commission(F.col("commissionable_amount"), product)
     return j.select(
@@ -157,10 +154,43 @@ def calculate_commission(payments: DataFrame, ledger: DataFrame, balances: DataF
 
     The cycle defaults to the day before the run date; a range computes every
     daily cycle in one job, each payment at the rate in force on its own day.
-    First-payment flags always look at the whole payment history.
     """
     first = first_cycle or settings.default_cycle
     last = last_cycle or first
+    return commission_frame(flagged_cycle(payments, ledger, balances, lookup, first, last, balance_cap_days), rates, settings)
+
+
+def flagged_cycle(payments: DataFrame, ledger: DataFrame, balances: DataFrame, lookup: DataFrame, first: date, last: date,
+                  balance_cap_days: int = 30) -> DataFrame:
+    """Owned payments of the cycles ``first``..``last`` with what decides their bonuses.
+
+    First-payment flags look at the whole payment history.
+    """
     owned = owned_payments(payments, ledger, balances, balance_cap_days)
-    cycle = classify_ledger_method(cycle_payments(owned, first, last), lookup)
-    return commission_frame(with_first_payment_flag(cycle, payments), rates, settings)
+    return with_first_payment_flag(classify_ledger_method(cycle_payments(owned, first, last), lookup), payments)
+
+
+def plan_impact(cycle: DataFrame, rates: DataFrame, plan: CommissionSettings, changed: CommissionSettings,
+                changed_rates: DataFrame | None = None) -> DataFrame:
+    """Per agent and month with a changed commission: how many changed, and the whole commission under both plans.
+
+    ``cycle`` is computed once and both plans are applied to the same row.
+    A payment without a rate counts 0.00. The same plan twice gives no rows.
+    """
+    rated = with_rate(cycle, rates)
+    rated = rated.withColumn("_changed_rate", F.col("agent_rate")) if changed_rates is None else with_rate(
+        rated, changed_rates, name="_changed_rate")
+
+    def commission(rate: str, p: CommissionSettings):
+        product = R.bonus_rate(F.col(rate), F.col("is_first_payment"), F.col("is_debit_order"), p.activation_multiplier,
+                               p.debit_order_multiplier, p.combined_multiplier)
+        earned = R.capped_commission(R.uncapped_commission(F.col("commissionable_amount"), product), p.cap)
+        return F.coalesce(earned, F.lit(0).cast("decimal(18,2)"))
+
+    both = rated.select(F.col("owner_user_id").alias("user_id"), F.trunc("cycle_date", "month").alias("cycle_month"),
+                        commission("agent_rate", plan).alias("before"), commission("_changed_rate", changed).alias("after"))
+    return both.groupBy("user_id", "cycle_month").agg(
+        F.count_if(F.col("before") != F.col("after")).alias("changed_payments"),
+        F.sum("before").cast("decimal(28,2)").alias("before_commission"),
+        F.sum("after").cast("decimal(28,2)").alias("after_commission")).where("changed_payments > 0").withColumn(
+        "difference", (F.col("after_commission") - F.col("before_commission")).cast("decimal(28,2)"))

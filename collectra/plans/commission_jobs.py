@@ -7,7 +7,9 @@ before the run date and the backfill range is 2025-01-01 to 2025-06-30.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,16 +142,12 @@ def stale_method_bonus_impact(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     rows = range_rows(i)
     w = winners(i, OWNERSHIP).select("payment_id", F.col("is_debit_order").alias("winner_debit_order"))
-    j = rows.join(w, "payment_id").where(F.col("is_debit_order") != F.col("winner_debit_order"))
+    j = C.with_rate(rows.join(w, "payment_id").where(F.col("is_debit_order") != F.col("winner_debit_order")), i.rates, name="base_raw")
     from collectra.functions import rules as R
 
     product = R.bonus_rate(F.col("base_raw"), F.col("is_first_payment"), F.col("winner_debit_order"),
                            COMMISSION.activation_multiplier, COMMISSION.debit_order_multiplier)
     alt = R.capped_commission(R.uncapped_commission(F.col("commissionable_amount"), product), COMMISSION.cap)
-    rates = C.effective_rates(
-        j.select("client_id", F.col("cycle_date").alias("rate_date")).where(F.col("client_id").isNotNull()).distinct(),
-        i.rates).select("client_id", F.col("rate_date").alias("cycle_date"), F.col("agent_rate").alias("base_raw"))
-    j = j.join(rates, ["client_id", "cycle_date"], "left")
     return j.select(
         "payment_id", "user_id", "cycle_date", F.col("is_debit_order").alias("stored_debit_order"),
         "winner_debit_order", "commission", alt.alias("commission_with_winner_method"),
@@ -176,3 +174,16 @@ def open_ended_rate_misses(spark: SparkSession, root: str) -> DataFrame:
     return missing.join(applicable, ["client_id", "cycle_date"]).select(
         "payment_id", "user_id", "client_id", "cycle_date", "commissionable_amount",
         F.col("_r.agent_rate").alias("open_rate"), F.col("_r.from_date").alias("open_from"))
+
+
+def commission_plan_impact(spark: SparkSession, root: str, changed: CommissionSettings | None = None) -> DataFrame:
+    """What each agent would gain or lose per month under a changed commission plan; nothing stored is touched.
+
+    By default a first payment by debit order earns 2.00 times the rate, the
+    sum of both bonuses as the plan is documented, instead of their product.
+    """
+    i = Inputs(spark, root)
+    first, last = COMMISSION.cycle_range()
+    cycle = C.flagged_cycle(i.payments, L.merged_ledger(merged(i, OWNERSHIP)), i.balances, i.method_lookup, first, last,
+                            OWNERSHIP.balance_cap_days)
+    return C.plan_impact(cycle, i.rates, COMMISSION, changed or replace(COMMISSION, combined_multiplier=Decimal("2.00")))

@@ -50,6 +50,8 @@ class CommissionSettings:
     as_of: datetime = DEFAULT_AS_OF
     activation_multiplier: Decimal = Decimal("1.50")
     debit_order_multiplier: Decimal = Decimal("1.50")
+    # For a first payment that is also a debit order; by default both bonuses multiply.
+    combined_multiplier: Decimal | None = None
     cap: Decimal = Decimal("2000.00")
     first_cycle: date | None = None
     last_cycle: date | None = None

@@ -1,6 +1,7 @@
 """Commission arithmetic, first-payment flags, rate lookup and the cycle store."""
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from collectra.functions import rules as R
 from collectra.operators import commission as C
+from collectra.settings import CommissionSettings
 from collectra.sinks.commissions import read_commissions, write_commissions
 from builders import frame, payment
 
@@ -49,7 +51,7 @@ def test_rate_lookup_prefers_latest_start_then_end_then_rate(spark):
         "client_id bigint, from_date date, to_date date, agent_rate decimal(9,6)")
     days = spark.createDataFrame([(7, date(2025, 2, 1)), (7, date(2025, 3, 10)), (7, date(2025, 3, 18)),
                                   (7, date(2025, 4, 5))], "client_id bigint, rate_date date")
-    got = {r["rate_date"]: r["agent_rate"] for r in C.effective_rates(days, rates).collect()}
+    got = {r["rate_date"]: r["agent_rate"] for r in C.with_rate(days, rates, "rate_date").collect() if r["agent_rate"]}
     assert got == {date(2025, 2, 1): Decimal("0.050000"), date(2025, 3, 10): Decimal("0.070000"),
                    date(2025, 3, 18): Decimal("0.070000")}
 
@@ -157,3 +159,21 @@ def test_a_failure_to_plan_is_logged_and_keeps_the_stored_cycle(spark, scratch):
         write_commissions(spark, lambda: spark.read.parquet(f"{scratch}/missing"), scratch, day, day, datetime(2025, 7, 1))
     assert spark.read.parquet(f"{scratch}/_errors").count() == 1
     assert read_commissions(spark, scratch).count() == 1
+
+
+def test_an_unchanged_plan_has_no_impact_and_rates_can_change(spark):
+    """Two payments: one earns both bonuses, one has no rate today."""
+    cycle = spark.createDataFrame(
+        [(1, 7, date(2025, 3, 4), Decimal("100.00"), True, True), (1, 8, date(2025, 3, 9), Decimal("50.00"), False, False)],
+        "owner_user_id long, client_id long, cycle_date date, commissionable_amount decimal(18,2), is_first_payment boolean, "
+        "is_debit_order boolean")
+    rates = spark.createDataFrame([(7, date(2025, 1, 1), date(2025, 12, 31), Decimal("0.1"))],
+                                  "client_id long, from_date date, to_date date, agent_rate decimal(9,6)")
+    more = rates.unionByName(rates.selectExpr("8L client_id", "from_date", "to_date", "agent_rate"))
+    plan = CommissionSettings()
+    assert C.plan_impact(cycle, rates, plan, plan).count() == 0
+    sum_of_both = replace(plan, combined_multiplier=Decimal("2.00"))
+    assert [tuple(r)[2:] for r in C.plan_impact(cycle, rates, plan, sum_of_both).collect()] == [
+        (1, Decimal("22.50"), Decimal("20.00"), Decimal("-2.50"))]
+    assert [tuple(r)[2:] for r in C.plan_impact(cycle, rates, plan, plan, more).collect()] == [
+        (1, Decimal("22.50"), Decimal("27.50"), Decimal("5.00"))]

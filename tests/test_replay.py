@@ -1,8 +1,10 @@
 """The set-based daily replay equals running the daily batches one after another."""
 
 import os
+from decimal import Decimal
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from collectra.functions import rules as R
@@ -69,3 +71,23 @@ def test_fold_of_one_batch_equals_merge(spark, data_dir):
     folded = RP.fold_ledger(i.ledger, w.withColumn("batch_date", F.lit("2025-06-30").cast("date")), "always")
     won = merged.join(w.select("payment_id"), "payment_id", "left_semi").select(*LEDGER_COLUMNS)
     assert rows_of(folded.select(*LEDGER_COLUMNS)) == rows_of(won)
+
+
+def test_previous_amounts_equal_a_comparison_of_all_days(spark):
+    """One matter with many pay days and late loads, and some with few."""
+    random = np.random.default_rng(3)
+    start = datetime(2025, 1, 1)
+    pays = [(int(m), start + timedelta(hours=int(h)), start + timedelta(hours=int(h) + int(late)), Decimal(int(a)))
+            for m, h, late, a in zip(random.choice([1, 1, 1, 2, 3], 400), random.integers(0, 2400, 400),
+                                     random.choice([0, 5, 300, 900], 400), random.integers(-50, 10_000, 400))]
+    cuts = {(int(m), start.date() + timedelta(days=int(d))): start + timedelta(hours=int(24 * d + 12 - back))
+            for m, d, back in zip(random.integers(1, 5, 200), random.integers(0, 130, 200), random.choice([0, 7, 100, 900], 200))}
+    expected = {}
+    for (matter, day), cut in cuts.items():
+        known = [a for m, paid, loaded, a in pays if m == matter and paid < cut and loaded.date() <= day]
+        if known:
+            expected[matter, day] = max(known)
+    found = RP.previous_visible(
+        spark.createDataFrame(pays, "matter_id long, payment_ts timestamp_ntz, loaded_ts timestamp_ntz, amount decimal(18,2)"),
+        spark.createDataFrame([(m, d, c) for (m, d), c in cuts.items()], "matter_id long, batch_date date, cutoff_ts timestamp_ntz"))
+    assert {(r.matter_id, r.batch_date): r.previous_amount for r in found.collect() if r.previous_amount is not None} == expected
