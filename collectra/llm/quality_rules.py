@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from collectra.llm.stored import hashed_share
+
 # Bound of the labelled sample that the rules are fitted on; all texts are scored.
 SAMPLE_ROWS = 20_000
 
@@ -152,13 +154,13 @@ def fit(values: dict[str, np.ndarray], labels: np.ndarray) -> RuleModel:
 
 def train(texts: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "quality") -> RuleModel:
-    """Fit on at most ``sample_rows`` labelled texts, chosen by a hash of the id; only their statistics are collected.
+    """Fit on about ``sample_rows`` labelled texts, chosen by a hash of the id; only their statistics are collected.
 
     Labels other than 0 and 1, and those without a text, are left out.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    present = texts.select(F.col(id_col).alias("id"))
-    chosen = known.join(present, "id", "left_semi").distinct().orderBy(F.xxhash64("id"), "id", "label").limit(sample_rows)
+    known = known.distinct()
+    chosen = hashed_share(known, F.col("id"), sample_rows / max(known.count(), 1))
     both = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     rows = statistics(both, "text", F.col("label"))
     sample = rows.toPandas().sort_values(rows.columns)

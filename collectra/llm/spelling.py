@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collectra.llm.stored import hashed_share
 from collectra.session import checkpointed
 
 LETTERS = r"A-Za-zÀ-ÿ"
@@ -200,8 +201,7 @@ def _search(group: pd.DataFrame) -> pd.DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for every ordered pair of ``words`` (``word``, ``n``) that are one edit apart."""
     total = words.count()
-    # A bounded sample, chosen by hash.
-    sample = words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).toPandas()["word"]
+    sample = hashed_share(words.select("word"), F.col("word"), SAMPLE_WORDS / max(total, 1)).toPandas()["word"].sort_values()
     each = CELL_WORDS * len(sample) / max(total, 1)
     trees = {int(length): cells_of(letter_counts(codes_of(group.tolist())), each)
              for length, group in sample.groupby(sample.str.len())}
