@@ -21,6 +21,7 @@ REASON_INSERT = "Initial ownership assignment"
 REASON_CREDIT = "Priority credit (immediate or payment increase)"
 REASON_HIGHER = "Higher priority payment method"
 REASON_REASSIGNED = "Ownership reassigned"
+REASON_OVERRIDE = "Approved manual owner change"
 
 _WINNER_FIELDS = ["matter_id", "ptp_id", "user_id", "rule_id", "rule_score", "ownership_ts",
                   "payment_amount", "payment_method", "is_settlement", "has_priority_credit"]

@@ -12,6 +12,7 @@ from collectra.plans import (
     ledger_jobs,
     operation_jobs,
     ownership_jobs,
+    payroll_jobs,
     review_jobs,
     stream_jobs,
 )
@@ -22,7 +23,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     out: dict[str, Job] = {}
     for module in (ownership_jobs, ledger_jobs, commission_jobs, diagnostic_jobs, stream_jobs, review_jobs,
-                   operation_jobs):
+                   operation_jobs, payroll_jobs):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and _is_job(fn):

@@ -8,10 +8,13 @@ table as written.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collectra.operators import diagnostics as D
+from collectra.operators import forecast as P
 from collectra.operators import matching as M
 from collectra.operators import quality as Q
 from collectra.plans.ownership_jobs import candidates
@@ -161,3 +164,11 @@ def load_ownership_configuration(spark: SparkSession, root: str, path: str | Non
         table.write.parquet(table_path(folder, name))
     Q.resolved_rules(i.categories, i.mappings, i.rules).write.parquet(table_path(folder, "resolved_rules"))
     return spark.read.parquet(table_path(folder, "resolved_rules"))
+
+
+# ---------------------------------------------------------------- forecast
+
+def open_promise_forecast(spark: SparkSession, root: str, at: datetime = datetime(2025, 6, 1)) -> DataFrame:
+    """Promises open at ``at`` with the chance that they will still be honoured."""
+    i = Inputs(spark, root)
+    return P.open_promise_forecast(i.promise_rows, i.payments, at, DEFAULT)

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collectra.operators import diagnostics as D
 from collectra.operators import ledger as L
 from collectra.plans import ownership_run
-from collectra.plans.ownership_jobs import winners
+from collectra.plans.ownership_jobs import candidates, winners
 from collectra.session import run_folder
 from collectra.settings import TAKEOVER_IF_BETTER, OwnershipSettings
 from collectra.sinks.store import OwnershipStore
@@ -112,3 +113,28 @@ def catch_up_recent_promises(spark: SparkSession, root: str, path: str | None =
     ledger = ownership_run.assign_ownership(
         i, store, lambda: ownership_run.recent_promises(i.promise_rows, DEFAULT), "catch-up-2025-07-01", DEFAULT)
     return ledger.select(*LEDGER_COLUMNS)
+
+
+def contested_owner_requests(inputs: Inputs) -> DataFrame:
+    """Stand-in requests: each contested payment is asked for by its runner-up; those with an even id are approved."""
+    return D.contested_payments(candidates(inputs)).select(
+        "payment_id", F.col("runner_up_user_id").alias("user_id"), (F.col("payment_id") % 2 == 0).alias("approved"))
+
+
+def manual_owner_overrides(spark: SparkSession, root: str, path: str | None = None,
+                           requests: DataFrame | None = None) -> DataFrame:
+    """Apply approved owner changes after one ownership run, then catch up recent promises around them.
+
+    ``requests`` has ``payment_id``, ``user_id`` and ``approved``. Returns the
+    final ledger and whether each payment's owner was set by hand. ``path``
+    is the store of earlier runs to continue; by default a new one.
+    """
+    path = path or run_folder(spark, "ownership")
+    i, store = Inputs(spark, root), OwnershipStore(spark, path)
+    assign_payment_ownership(spark, root, path)
+    ownership_run.override_owners(i, store, requests if requests is not None else lambda: contested_owner_requests(i),
+                                  "owner-requests-2025-07-01", DEFAULT)
+    ledger = catch_up_recent_promises(spark, root, path)
+    by_hand = store.overridden().withColumn("is_override", F.lit(True))
+    return ledger.join(by_hand, "payment_id", "left").select(
+        *LEDGER_COLUMNS, F.coalesce("is_override", F.lit(False)).alias("is_override"))

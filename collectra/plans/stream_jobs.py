@@ -14,6 +14,7 @@ from collectra.sources.schemas import LEDGER_COLUMNS
 from collectra.sources.tables import Inputs
 from collectra.streaming import ownership_stream as OS
 from collectra.streaming import payment_stream as PS
+from collectra.streaming.commission_dashboard import CommissionDashboard
 
 DEFAULT = OwnershipSettings()
 
@@ -71,6 +72,19 @@ def stream_payment_ingest(spark: SparkSession, root: str) -> DataFrame:
     return PS.read_clean_payments(spark, f"{folder}/out")
 
 
+def commission_dashboard(spark: SparkSession, root: str, path: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Follow the payment feed to its end; returns commission and disputes per agent and day.
+
+    Owners are those of the stored ledger. ``path`` holds the figures and
+    progress of an earlier run to continue; by default a new folder.
+    ``max_files`` limits how many files make one delivery.
+    """
+    folder = path or run_folder(spark, "commission_dashboard")
+    dashboard = CommissionDashboard(spark, Inputs(spark, root), f"{folder}/figures")
+    dashboard.start(PS.payment_stream_source(spark, root, max_files), f"{folder}/checkpoint").awaitTermination()
+    return dashboard.figures()
+
+
 def daily_ownership_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per load day of the daily replay: new promises, payments won, and ledger changes by reason.
 
