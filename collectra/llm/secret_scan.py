@@ -38,6 +38,10 @@ BASE64_KEY = re.compile(
     r"(?:(?<![A-Za-z0-9+/_-])|(?<=-----)|(?<=\\[nrt]))(?:M[A-I]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{6}")
 # A line of base64 and what may part it from the next: line ends, also escaped ones, indentation and spaces.
 BASE64_LINE = re.compile(r"([A-Za-z0-9+/_-]+)(?:\s|\\+[nrt\r\n])*")
+# Base64 of "-----BEGIN ", and long lines that continue it; the last line may be short.
+ENCODED_PEM = re.compile(r"(?<![A-Za-z0-9+/_-])LS0tLS1CRUdJTi[A-Za-z0-9+/_-]+"
+                         r"(?:(?:\s|\\+[nrt])+[A-Za-z0-9+/_-]{40,})*(?:(?:\s|\\+[nrt])+[A-Za-z0-9+/_-]+)?")
+PEM_FOOTER = re.compile(r"\s*-----END [A-Z0-9 ]+-----(?:\r?\n)?")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee])[0-9A-Fa-f]{40,}")
 TOKEN_HEADER = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+(?=\.)")
 # What follows the header of a signed and of an encrypted token.
@@ -47,16 +51,13 @@ INTEGER, BIT_STRING, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x03, 0x04, 0x06,
 
 
 def element(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """Tag, first content byte and end of the ASN.1 element at ``at``; None if its header is not valid.
-
-    Lengths take at most two bytes: no private key is longer than 64 KB.
-    """
+    """Tag, first content byte and end of the ASN.1 element at ``at``; None if its header is not valid."""
     if at + 2 > len(data):
         return None
     tag, length, start = data[at], data[at + 1], at + 2
     if length & 0x80:
         width = length & 0x7F
-        if not 1 <= width <= 2 or start + width > len(data):
+        if not width or start + width > len(data):
             return None
         length, start = int.from_bytes(data[start:start + width], "big"), start + width
     return tag, start, start + length
@@ -105,11 +106,10 @@ def ssh_key_end(data: bytes) -> int | None:
         at = skip(at)
     keys = int.from_bytes(data[at:at + 4], "big")
     at += 4
-    if not 1 <= keys <= 16:
-        return None
-    for _ in range(keys + 1):  # public keys, then the private part
-        at = skip(at)
-    return at if at <= len(data) else None
+    left = keys + 1  # public keys, then the private part
+    while left and at <= len(data):
+        at, left = skip(at), left - 1
+    return at if keys and at <= len(data) else None
 
 
 def key_in(data: bytes) -> tuple[str, int] | None:
@@ -141,12 +141,17 @@ def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
     done = 0
     for found in BASE64_KEY.finditer(text):
         start = found.start()
-        head = _base64_bytes(text[start:start + 8])
+        if start < done:
+            continue
+        # Enough for an ASN.1 header and the tag of its first part.
+        head = _base64_bytes("".join(text[k] for k in _base64_places(text, start, 12)))
         outer = element(head, 0)
-        if start < done or (head[0] == SEQUENCE and (outer is None or head[outer[1]] not in (INTEGER, SEQUENCE))):
+        if head[0] == SEQUENCE and (outer is None or head[outer[1]:outer[1] + 1] not in (b"\x02", b"\x30")):
             continue
-        # An ASN.1 header says how many characters to decode.
+        # The header says how many characters to decode.
         needed = -(-outer[2] * 4 // 3) if head[0] == SEQUENCE else None
+        if needed and needed > len(text) - start:
+            continue
         places = _base64_places(text, start, needed)
         if needed and len(places) < needed:
             continue
@@ -164,6 +169,21 @@ def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
             yield key[0], found.start(), found.start() + 2 * key[1]
 
 
+def keys_encoded_twice(text: str) -> Iterator[tuple[str, int, int]]:
+    """PEM files that were encoded as a whole, as cluster secrets and build variables hold them."""
+    for found in ENCODED_PEM.finditer(text):
+        places = _base64_places(found[0], 0, None)
+        inner = _base64_bytes("".join(found[0][k] for k in places)).decode("latin-1")
+        for kind, _, end in encoded_keys(inner):
+            footer = PEM_FOOTER.match(inner, end)
+            size = footer.end() if footer else end
+            last = found.start() + places[-(-size * 4 // 3) - 1] + 1
+            while last < len(text) and text[last] == "=":
+                last += 1
+            yield kind, found.start(), last
+            break
+
+
 def signed_tokens(text: str) -> Iterator[tuple[str, int, int]]:
     """Tokens whose header names an algorithm; it also says how many segments follow, so a full stop after them stays out."""
     done = 0
@@ -189,7 +209,7 @@ def secrets_in(text: str | None) -> list[tuple[str, int, int]]:
              if len(found[2]) >= SHORTEST_VALUE]
     spans += [("access", found.start(), found.end()) for found in ACCESS_KEY.finditer(text)]
     spans += [("hex", found.start(), found.end()) for found in HEX_RUN.finditer(text)]
-    spans += [*encoded_keys(text), *signed_tokens(text)]
+    spans += [*encoded_keys(text), *keys_encoded_twice(text), *signed_tokens(text)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
