@@ -91,3 +91,18 @@ def test_previous_amounts_equal_a_comparison_of_all_days(spark):
         spark.createDataFrame(pays, "matter_id long, payment_ts timestamp_ntz, loaded_ts timestamp_ntz, amount decimal(18,2)"),
         spark.createDataFrame([(m, d, c) for (m, d), c in cuts.items()], "matter_id long, batch_date date, cutoff_ts timestamp_ntz"))
     assert {(r.matter_id, r.batch_date): r.previous_amount for r in found.collect() if r.previous_amount is not None} == expected
+
+
+def test_only_matters_with_late_promises_need_both_orders(spark, monkeypatch):
+    """Payments of all other matters are compared in one pass."""
+    asked = []
+    both = RP._previous_in_two_orders
+    monkeypatch.setattr(RP, "_previous_in_two_orders", lambda pays, cuts: asked.append(pays) or both(pays, cuts))
+    day = datetime(2025, 3, 1, 9)
+    pays = spark.createDataFrame([(m, day, day, Decimal(5)) for m in (1, 2)],
+                                 "matter_id long, payment_ts timestamp_ntz, loaded_ts timestamp_ntz, amount decimal(18,2)")
+    late = day + timedelta(days=4)
+    cuts = spark.createDataFrame([(1, late.date(), late), (2, late.date(), day + timedelta(days=1))],
+                                 "matter_id long, batch_date date, cutoff_ts timestamp_ntz")
+    assert sorted((r.matter_id, r.previous_amount) for r in RP.previous_visible(pays, cuts).collect()) == [(1, 5), (2, 5)]
+    assert [r.matter_id for r in asked[0].collect()] == [2]
