@@ -42,8 +42,8 @@ def match_trace(promises: DataFrame, payments: DataFrame, arrangements: DataFram
     ruled = candidates.select("ptp_id").distinct().withColumn("rule_found", F.lit(True))
     won = winners.groupBy("ptp_id").agg(F.count(F.lit(1)).alias("payments_won"))
     t = (
-        base.join(eligible, "matter_id", "left").join(window, "ptp_id", "left").join(mapped, "ptp_id", "left")
-        .join(ruled, "ptp_id", "left").join(won, "ptp_id", "left")
+        base.join(window, "ptp_id", "left").join(mapped, "ptp_id", "left").join(ruled, "ptp_id", "left")
+        .join(won, "ptp_id", "left").join(eligible, "matter_id", "left")
     )
     flags = [F.coalesce(F.col(g), F.lit(False)).alias(g) for g, _ in GATES]
     trace = t.select(

@@ -7,12 +7,11 @@ Pipeline of one ownership batch::
     80% of a promised amount) -> scored rules -> priority credit -> winner per payment
 
 Scale notes. The window join keys on (matter, time bucket): each promise is
-repeated over the few buckets its window touches, so a matter with a huge
-payment history is spread over many join keys instead of one task. The
-previous-payment yardstick pre-aggregates payments per matter and day before
-any shuffle. The winner per payment is a ``min_by`` aggregate, which combines
-map-side, so a payment with many competing promises never gathers them in
-one place.
+repeated over the two buckets its window touches, so a matter with a huge
+payment history is spread over many join keys instead of one task. The winner
+per payment is a minimum over rows that hold no more than a winner needs. It
+combines map-side, so a payment with many competing promises never gathers
+them in one place.
 """
 
 from __future__ import annotations
@@ -97,17 +96,15 @@ def window_join(promises: DataFrame, payments: DataFrame, settings: OwnershipSet
                 payment_columns: Sequence[str] = ("payment_id", "payment_ts", "amount")) -> DataFrame:
     """Pair promises with the payments on their matter paid in ``[ptp_ts, ptp_ts + window]``.
 
-    Equi-join on (matter_id, bucket) where a bucket is ``bucket_days`` calendar
-    days: a payment falls in exactly one bucket and a promise is exploded over
-    the buckets its window covers, so each pair is produced once and the
-    range residual only compares rows of neighbouring buckets.
+    Equi-join on (matter_id, bucket) where a bucket is as long as the window:
+    a payment falls in exactly one bucket and a promise is repeated in the two
+    that its window covers, so each pair is produced once, few copies of a
+    promise are moved, and only rows of neighbouring buckets are compared.
     """
-    width = settings.bucket_days
-    p = promises.withColumn("_window_end", R.add_days("ptp_ts", settings.window_days)).withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor(R.day_number("ptp_ts") / width),
-                             F.floor(R.day_number("_window_end") / width))),
-    )
+    width = max(settings.window_days, 1)
+    window_end = R.add_days("ptp_ts", settings.window_days)
+    p = promises.withColumn("_bucket", F.explode(F.sequence(
+        F.floor(R.day_number("ptp_ts") / width), F.floor(R.day_number(window_end) / width))))
     q = (
         payments.where(F.col("matter_id").isNotNull())
         .select("matter_id", *payment_columns)
@@ -115,8 +112,8 @@ def window_join(promises: DataFrame, payments: DataFrame, settings: OwnershipSet
     )
     return (
         p.join(q, ["matter_id", "_bucket"])
-        .where((F.col("payment_ts") >= F.col("ptp_ts")) & (F.col("payment_ts") <= F.col("_window_end")))
-        .drop("_bucket", "_window_end")
+        .where((F.col("payment_ts") >= F.col("ptp_ts")) & (F.col("payment_ts") <= window_end))
+        .drop("_bucket")
     )
 
 
@@ -173,30 +170,26 @@ def _combine(earlier: DataFrame, same_day: DataFrame, out_keys: list[str]) -> Da
 def previous_payments(payment_rows: DataFrame, cutoffs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Largest amount and latest time among a matter's payments strictly before a cut-off.
 
-    ``cutoffs`` holds ``keys``, ``matter_id`` and ``cutoff_ts``. Payments are
-    first reduced to one row per matter and day (combined map-side), so the
-    work per matter is bounded by its calendar, not by its row count; only
-    the cut-off's own day is compared payment by payment. With one cut-off
-    per matter (``keys == ["matter_id"]``) the day rows are joined directly;
-    with many (one per promise) a running maximum over each matter's days
-    keeps the work linear. Duplicated payment rows do not change a maximum,
-    so raw feeds are fine.
+    ``cutoffs`` holds ``keys``, ``matter_id`` and ``cutoff_ts``. With one
+    cut-off per matter (``keys == ["matter_id"]``) each payment meets one
+    cut-off at most, so both are joined directly and payments are moved once.
+    With many (one per promise) payments are first reduced to one row per
+    matter and day, a running maximum over each matter's days keeps the work
+    linear, and only the cut-off's own day is compared payment by payment.
+    Duplicated payment rows do not change a maximum, so raw feeds are fine.
     """
     keys = list(keys)
     out_keys = keys + (["matter_id"] if "matter_id" not in keys else [])
+    if out_keys == ["matter_id"]:
+        return (payment_rows.select("matter_id", "payment_ts", "amount").join(cutoffs.select("matter_id", "cutoff_ts"), "matter_id")
+                .where(F.col("payment_ts") < F.col("cutoff_ts"))
+                .groupBy("matter_id").agg(F.max("amount").alias("previous_amount"), F.max("payment_ts").alias("previous_ts"))
+                .where(F.col("previous_amount").isNotNull()))
+
     pays = _payments_by_day(payment_rows)
     cuts = cutoffs.select(*out_keys, "cutoff_ts", R.day_number("cutoff_ts").alias("_day"))
     daily = pays.groupBy("matter_id", "_day").agg(F.max("amount").alias("_amt"), F.max("payment_ts").alias("_ts"))
 
-    if out_keys == ["matter_id"]:
-        earlier = (
-            cuts.select("matter_id", F.col("_day").alias("_cut_day"))
-            .join(daily, "matter_id")
-            .where(F.col("_day") < F.col("_cut_day"))
-            .select("matter_id", F.col("_amt").alias("_a"), F.col("_ts").alias("_t"))
-        )
-        return _combine(earlier, _same_day_part(pays, cuts, out_keys), out_keys)
-
     marks = cuts.select("matter_id", "_day").distinct().select(
         "matter_id", "_day", F.lit(None).cast("decimal(18,2)").alias("_amt"),
         F.lit(None).cast("timestamp_ntz").alias("_ts"))
@@ -340,22 +333,28 @@ def rank_candidates(candidates: DataFrame) -> DataFrame:
 
 
 def pick_owner(candidates: DataFrame, keys: Sequence[str] = ("payment_id",)) -> DataFrame:
-    """Rank-1 candidate per payment, as a map-side-combinable ``min_by`` aggregate."""
-    keys = list(keys)
-    payload = F.struct(*[F.col(c) for c in candidates.columns if c not in keys])
-    return candidates.groupBy(*keys).agg(F.min_by(payload, rank_key()).alias("_w")).select(*keys, "_w.*")
+    """Rank-1 candidate per payment, as a map-side-combinable minimum over the ranking order.
+
+    What the order already holds is not carried a second time.
+    """
+    keys, ranked = list(keys), {
+        "has_priority_credit": ~F.col("_w.key.no_credit"), "rule_score": -F.col("_w.key.neg_score"),
+        **{c: F.col(f"_w.key.{c}") for c in ("priority", "ptp_ts", "ptp_id", "rule_id")}}
+    rest = [c for c in candidates.columns if c not in keys and c not in ranked]
+    best = candidates.groupBy(*keys).agg(F.min(F.struct(rank_key().alias("key"), *rest)).alias("_w"))
+    return best.select(*keys, *[ranked[c].alias(c) if c in ranked else F.col(f"_w.{c}") for c in candidates.columns if c not in keys])
 
 
 def winners_from_candidates(candidates: DataFrame, keys: Sequence[str] = ("payment_id",)) -> DataFrame:
     """Winning promise per payment in ledger terms (owner, rule, score, credit)."""
-    best = pick_owner(candidates, keys)
     extra = [k for k in keys if k != "payment_id"]
-    return best.select(
+    # Columns are chosen before candidates are moved.
+    return pick_owner(candidates.select(
         *extra, "payment_id", "matter_id", "ptp_id", "user_id", "rule_id", "rule_score", "category_id",
         F.col("payment_ts").alias("ownership_ts"), F.col("amount").alias("payment_amount"),
         "payment_method", "is_settlement", "has_priority_credit", "same_day_credit", "increase_credit",
         "priority", "ptp_ts", "is_debit_order",
-    )
+    ), keys)
 
 
 def payment_owner_winners(batch_promises: DataFrame, payment_rows: DataFrame, arrangements: DataFrame,

@@ -36,9 +36,6 @@ class OwnershipSettings:
     balance_cap_days: int = 30
     previous_scope: str = SCOPE_BATCH
     takeover: str = TAKEOVER_ALWAYS
-    # Width of the time buckets that split a matter's payments for the
-    # window join; a promise's window touches at most window/bucket + 1.
-    bucket_days: int = 7
 
     @property
     def grace_cutoff(self) -> datetime:

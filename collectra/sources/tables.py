@@ -57,15 +57,16 @@ class Inputs:
     # Exact repeats count once. Re-delivered copies are identical in every
     # column, so this is one row per key; grouping on every column (rather
     # than on the key) lets filters on any column pass below it to the scan.
+    # Rows are placed by their key, so joins on it don't move them again.
     @cached_property
     def promises(self) -> DataFrame:
         """One row per promise (the free-text note is not read)."""
-        return self.promise_rows.distinct()
+        return self.promise_rows.repartition("ptp_id").distinct()
 
     @cached_property
     def payments(self) -> DataFrame:
         """One row per payment."""
-        return self.payment_rows.distinct()
+        return self.payment_rows.repartition("payment_id").distinct()
 
     @property
     def arrangements(self) -> DataFrame:

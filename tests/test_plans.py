@@ -43,3 +43,16 @@ def test_configuration_joins_are_broadcast_by_size(spark, data_dir):
 
     plan = ownership_jobs.promise_method_categories(spark, os.path.join(data_dir, "sf0.001"))
     assert "BroadcastHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_rows_are_not_moved_again_to_join_on_their_key(spark, data_dir):
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    for rows, key in ((i.payments, "payment_id"), (i.promises, "ptp_id")):
+        other = i.ledger.select(key).hint("merge")
+        assert plan_of(rows.join(other, key)).count("Exchange hashpartitioning") == 2
+
+
+def test_candidates_are_compared_without_columns_that_a_winner_lacks(spark, data_dir):
+    plan = plan_of(ownership_jobs.payment_owner_winners(spark, os.path.join(data_dir, "sf0.001")))
+    for unused in ("category_name", "mapped_method"):
+        assert unused not in plan
