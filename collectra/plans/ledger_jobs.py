@@ -10,7 +10,7 @@ from collectra.operators import diagnostics as D
 from collectra.operators import ledger as L
 from collectra.plans import ownership_run
 from collectra.plans.ownership_jobs import candidates, winners
-from collectra.session import run_folder
+from collectra.session import checkpointed, run_folder
 from collectra.settings import TAKEOVER_IF_BETTER, OwnershipSettings
 from collectra.sinks.store import OwnershipStore
 from collectra.sources.schemas import LEDGER_COLUMNS
@@ -117,7 +117,10 @@ def catch_up_recent_promises(spark: SparkSession, root: str, path: str | None =
 
 def contested_owner_requests(inputs: Inputs) -> DataFrame:
     """Stand-in requests: each contested payment is asked for by its runner-up; those with an even id are approved."""
-    return D.contested_payments(candidates(inputs)).select(
+    # Contests are found in several passes over the candidates.
+    scored = checkpointed(candidates(inputs).select(
+        "payment_id", "user_id", "ptp_id", "rule_id", "rule_score", "has_priority_credit", "priority", "ptp_ts"))
+    return D.contested_payments(scored).select(
         "payment_id", F.col("runner_up_user_id").alias("user_id"), (F.col("payment_id") % 2 == 0).alias("approved"))
 
 

@@ -3,6 +3,7 @@
 import os
 
 from collectra.plans import commission_jobs, ledger_jobs, ownership_jobs
+from collectra.operators import ledger as L
 from collectra.sources.tables import Inputs
 
 
@@ -56,3 +57,9 @@ def test_candidates_are_compared_without_columns_that_a_winner_lacks(spark, data
     plan = plan_of(ownership_jobs.payment_owner_winners(spark, os.path.join(data_dir, "sf0.001")))
     for unused in ("category_name", "mapped_method"):
         assert unused not in plan
+
+
+def test_owner_write_back_reads_payments_once(spark, data_dir):
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    plan = plan_of(L.owners_of_all(L.touched_payments(i.payments, i.promise_rows), i.ledger, i.balances))
+    assert plan.count("payment_feed.parquet") == 1
