@@ -19,7 +19,9 @@ from collectra.streaming import ownership_stream as OS
 def deployed_commissions(inputs: Inputs, stream: OS.DailyOwnershipStream, first: date, last: date) -> DataFrame:
     """Commission rows of the cycles ``first``..``last`` as each cycle's own evening knew owners and payments."""
     midnight = F.date_add(F.to_date("payment_ts"), 1).cast("timestamp_ntz")
-    seen = C.cycle_payments(inputs.payments, first, last).where(F.col("loaded_ts") < midnight)
+    # Only payments with both ids can have an owner. Said here, it makes both uses read the same rows once.
+    seen = C.cycle_payments(inputs.payments, first, last).where(F.col("loaded_ts") < midnight).where(
+        "payment_id is not null and matter_id is not null")
     owned = C.owned_payments(seen, stream.ledger_on_payment_day(seen), inputs.balances, OWNERSHIP.balance_cap_days)
     cycle = C.classify_ledger_method(C.cycle_payments(owned, first, last), inputs.method_lookup)
     flagged = C.with_first_payment_flag_as_loaded(cycle, inputs.payment_rows)

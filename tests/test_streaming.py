@@ -143,3 +143,12 @@ def test_promise_stream_with_compaction_ends_at_the_replay_ledger(spark, data_di
     assert any(b.startswith("compact-") for b in stream.store.published())
     expected = RP.replay(i, RP.load_day_batches(i.promise_rows), i.ledger).ledger
     assert rows_of(stream.ledger()) == rows_of(expected.select(*LEDGER_COLUMNS))
+
+
+def test_pending_promises_are_stored_once_for_all_outputs(spark, data_dir, scratch):
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    stream = OS.DailyOwnershipStream(spark, i, f"{scratch}/store")
+    stream.stage(i.table("promise_feed"), 0)
+    pending = stream._pending(stream._waiting()[2])
+    assert "Exchange" not in pending._jdf.queryExecution().executedPlan().toString()
+    assert pending.count() == i.promise_rows.select("ptp_id").distinct().count()
