@@ -149,7 +149,7 @@ def commission_frame(cycle: DataFrame, rates: DataFrame,
 def calculate_commission(payments: DataFrame, ledger: DataFrame, balances: DataFrame, lookup: DataFrame,
                          rates: DataFrame, settings: CommissionSettings = CommissionSettings(),
                          first_cycle: date | None = None, last_cycle: date | None = None,
-                         balance_cap_days: int = 30) -> DataFrame:
+                         balance_cap_days: int = 30, history: DataFrame | None = None) -> DataFrame:
     """Commission rows of the cycles ``first_cycle``..``last_cycle`` for owners in ``ledger``.
 
     The cycle defaults to the day before the run date; a range computes every
@@ -157,17 +157,18 @@ def calculate_commission(payments: DataFrame, ledger: DataFrame, balances: DataF
     """
     first = first_cycle or settings.default_cycle
     last = last_cycle or first
-    return commission_frame(flagged_cycle(payments, ledger, balances, lookup, first, last, balance_cap_days), rates, settings)
+    return commission_frame(flagged_cycle(payments, ledger, balances, lookup, first, last, balance_cap_days, history), rates, settings)
 
 
 def flagged_cycle(payments: DataFrame, ledger: DataFrame, balances: DataFrame, lookup: DataFrame, first: date, last: date,
-                  balance_cap_days: int = 30) -> DataFrame:
+                  balance_cap_days: int = 30, history: DataFrame | None = None) -> DataFrame:
     """Owned payments of the cycles ``first``..``last`` with what decides their bonuses.
 
-    First-payment flags look at the whole payment history.
+    First-payment flags look at the whole payment history. Repeats don't
+    change them, so give the feed as ``history`` where there is one.
     """
     owned = owned_payments(payments, ledger, balances, balance_cap_days)
-    return with_first_payment_flag(classify_ledger_method(cycle_payments(owned, first, last), lookup), payments)
+    return with_first_payment_flag(classify_ledger_method(cycle_payments(owned, first, last), lookup), payments if history is None else history)
 
 
 def plan_impact(cycle: DataFrame, rates: DataFrame, plan: CommissionSettings, changed: CommissionSettings,

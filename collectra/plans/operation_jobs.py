@@ -72,7 +72,7 @@ def commission_corrections(spark: SparkSession, root: str, path: str | None = No
     # Batches loaded after the last cycle also decide who is due.
     stream.process_pending(complete_only=False)
     due = C.calculate_commission(inputs.payments, stream.ledger(), inputs.balances, inputs.method_lookup, inputs.rates,
-                                 COMMISSION, first, last, OWNERSHIP.balance_cap_days)
+                                 COMMISSION, first, last, OWNERSHIP.balance_cap_days, inputs.payment_rows)
     nothing = F.lit(0).cast("decimal(18,2)")
     amount = F.coalesce("commission", nothing)
     key = ["payment_id", "user_id", "cycle_date"]
