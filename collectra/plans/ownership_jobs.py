@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from collectra.operators import matching as M
+from collectra.operators.planning import tasks_for
 from collectra.settings import SCOPE_PROMISE, OwnershipSettings
 from collectra.sources.tables import Inputs
 
@@ -25,7 +26,7 @@ def winners(inputs: Inputs, settings: OwnershipSettings = DEFAULT) -> DataFrame:
 def candidates(inputs: Inputs, settings: OwnershipSettings = DEFAULT) -> DataFrame:
     """Scored candidates of one batch of all distinct promises, one row per (payment, promise, rule)."""
     return M.candidate_frame(inputs.promises, inputs.payments, inputs.arrangements,
-                             inputs.method_lookup, inputs.rules, settings)
+                             inputs.method_lookup, inputs.rules, settings, tasks_for(inputs.payment_rows))
 
 
 def eligible_matters(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The set-based daily replay equals running the daily batches one after another."""
 
 import os
+import re
 from decimal import Decimal
 from datetime import datetime, timedelta
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from collectra.functions import rules as R
 from collectra.operators import ledger as L
 from collectra.operators import matching as M
+from collectra.operators import planning
 from collectra.plans import replay as RP
 from collectra.settings import OwnershipSettings
 from collectra.sources.schemas import HISTORY_COLUMNS, LEDGER_COLUMNS
@@ -106,3 +108,16 @@ def test_only_matters_with_late_promises_need_both_orders(spark, monkeypatch):
                                  "matter_id long, batch_date date, cutoff_ts timestamp_ntz")
     assert sorted((r.matter_id, r.previous_amount) for r in RP.previous_visible(pays, cuts).collect()) == [(1, 5), (2, 5)]
     assert [r.matter_id for r in asked[0].collect()] == [2]
+
+
+def test_joins_of_the_replay_are_shared_by_more_tasks_when_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(planning, "ROWS_PER_TASK", 10)
+    day = datetime(2025, 3, 1, 9)
+    pays = spark.createDataFrame([(m, day, day, Decimal(5)) for m in range(300)],
+                                 "matter_id long, payment_ts timestamp_ntz, loaded_ts timestamp_ntz, amount decimal(18,2)")
+    promises = spark.createDataFrame([(m, day) for m in range(300)], "matter_id long, ptp_ts timestamp_ntz")
+    tasks = planning.tasks_for(pays)
+    assert tasks == 30
+    joined = M.window_join(promises, pays, OwnershipSettings(), ("payment_ts", "amount"), tasks)
+    assert joined.count() == 300
+    assert f"hashpartitioning(matter_id, _bucket, {tasks})" in re.sub(r"#\d+L?", "", joined._jdf.queryExecution().executedPlan().toString())
