@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collectra.operators import matching as M
+from collectra.operators.planning import dealt, tasks_for
 from collectra.settings import OwnershipSettings
 
 GATES = [
@@ -21,36 +22,34 @@ GATES = [
 ]
 
 
-def match_trace(promises: DataFrame, payments: DataFrame, arrangements: DataFrame, lookup: DataFrame,
+def match_trace(promise_rows: DataFrame, payment_rows: DataFrame, arrangements: DataFrame, lookup: DataFrame,
                 rules: DataFrame, settings: OwnershipSettings = OwnershipSettings()) -> tuple[DataFrame, DataFrame]:
     """(trace, winners): one row per distinct promise with a flag per gate, each judged on its own.
 
-    The window join of every promise with the payments of its matter is
-    done once and feeds both the window and amount gates and the scored
-    candidates behind the rule and winning gates.
+    One join of every promise with the payments of its window judges all gates
+    but the last, and promises without a payment stay in it. A promise's rows
+    and the payments it won are then put together by one aggregate, to which
+    copies of a promise or payment make no difference, so raw feeds are passed.
     """
-    base = promises.select("ptp_id", "matter_id", "user_id", "ptp_ts", "first_payment", "monthly_amount",
-                           "payment_method", "is_settlement")
-    pairs = M.window_join(base, payments, settings)
-    candidates = M.candidates_from_pairs(pairs, promises, payments, arrangements, lookup, rules, settings)
-    winners = M.winners_from_candidates(candidates)
-    eligible = M.eligible_matters(arrangements, settings).withColumn("arrangement_ok", F.lit(True))
-    window = pairs.groupBy("ptp_id").agg(
-        F.lit(True).alias("payment_in_window"), F.bool_or(M.meets_amount(settings)).alias("amount_ok"))
-    mapped = M.classify_promises(base.select("ptp_id", "payment_method"), lookup).select(
-        "ptp_id", F.lit(True).alias("method_mapped"))
-    ruled = candidates.select("ptp_id").distinct().withColumn("rule_found", F.lit(True))
-    won = winners.groupBy("ptp_id").agg(F.count(F.lit(1)).alias("payments_won"))
-    t = (
-        base.join(window, "ptp_id", "left").join(mapped, "ptp_id", "left").join(ruled, "ptp_id", "left")
-        .join(won, "ptp_id", "left").join(eligible, "matter_id", "left")
-    )
-    flags = [F.coalesce(F.col(g), F.lit(False)).alias(g) for g, _ in GATES]
-    trace = t.select(
-        "ptp_id", "user_id", *flags,
-        F.coalesce(F.col("payments_won") > 0, F.lit(False)).alias("won"),
-        F.coalesce(F.col("payments_won"), F.lit(0)).cast("bigint").alias("payments_won"),
-    )
+    tasks = tasks_for(payment_rows)
+    candidates = M.candidate_frame(promise_rows, payment_rows, arrangements, lookup, rules, settings, tasks)
+    winners = M.pick_owner(candidates.select(
+        "payment_id", "ptp_id", "user_id", "rule_id", "rule_score", "has_priority_credit", "priority", "ptp_ts",
+        F.col("amount").alias("payment_amount")))
+    eligible = M.eligible_matters(dealt(arrangements, tasks, "matter_id"), settings).withColumn("arrangement_ok", F.lit(True))
+    judged = M.classify_promises(promise_rows.join(eligible, "matter_id", "left"), lookup, "left").select(
+        "ptp_id", "matter_id", "user_id", "ptp_ts", "first_payment", "monthly_amount", "is_settlement", "category_id",
+        "arrangement_ok", F.col("category_id").isNotNull().alias("method_mapped"))
+    pairs = M.match_rules(M.window_join(judged, payment_rows, settings, ("payment_ts", "amount"), tasks, "left"), rules, "left")
+    enough = M.meets_amount(settings)
+    gates = pairs.select(
+        "ptp_id", "user_id", "arrangement_ok", F.col("payment_ts").isNotNull().alias("payment_in_window"),
+        enough.alias("amount_ok"), "method_mapped",
+        (F.col("arrangement_ok") & enough & F.col("rule_id").isNotNull()).alias("rule_found"))
+    won = winners.select("ptp_id", F.lit(1).alias("_won"))
+    trace = gates.unionByName(won, allowMissingColumns=True).groupBy("ptp_id").agg(
+        F.max("user_id").alias("user_id"), *[F.coalesce(F.bool_or(g), F.lit(False)).alias(g) for g, _ in GATES],
+        (F.count("_won") > 0).alias("won"), F.count("_won").alias("payments_won"))
     return trace, winners
 
 

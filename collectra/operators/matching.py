@@ -64,11 +64,11 @@ def active_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def classify_promises(promises: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Attach the configured method and category to each promise; unmapped promises drop out."""
+def classify_promises(promises: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach the configured method and category to each promise; unmapped promises drop out unless ``how`` is "left"."""
     return (
         promises.withColumn("method_key", R.method_key("payment_method"))
-        .join(lookup, "method_key")
+        .join(lookup, "method_key", how)
         .drop("method_key")
     )
 
@@ -93,7 +93,8 @@ def eligible_promises(promises: DataFrame, arrangements: DataFrame,
 # ---------------------------------------------------------------- window join
 
 def window_join(promises: DataFrame, payments: DataFrame, settings: OwnershipSettings,
-                payment_columns: Sequence[str] = ("payment_id", "payment_ts", "amount"), tasks: int | None = None) -> DataFrame:
+                payment_columns: Sequence[str] = ("payment_id", "payment_ts", "amount"), tasks: int | None = None,
+                how: str = "inner") -> DataFrame:
     """Pair promises with the payments on their matter paid in ``[ptp_ts, ptp_ts + window]``.
 
     Equi-join on (matter_id, bucket) where a bucket is as long as the window:
@@ -101,21 +102,20 @@ def window_join(promises: DataFrame, payments: DataFrame, settings: OwnershipSet
     that its window covers, so each pair is produced once, few copies of a
     promise are moved, and only rows of neighbouring buckets are compared.
     ``tasks`` is the number of tasks that share the join (see ``planning.tasks_for``).
+    With ``how="left"`` a promise also has a row for each bucket without a payment.
     """
     width = max(settings.window_days, 1)
     window_end = R.add_days("ptp_ts", settings.window_days)
-    p = promises.withColumn("_bucket", F.explode(F.sequence(
+    p = promises.withColumn("_bucket", F.explode_outer(F.sequence(
         F.floor(R.day_number("ptp_ts") / width), F.floor(R.day_number(window_end) / width))))
     q = (
         payments.where(F.col("matter_id").isNotNull())
-        .select("matter_id", *payment_columns)
-        .withColumn("_bucket", F.floor(R.day_number("payment_ts") / width))
-    )
-    return (
-        dealt(p, tasks, "matter_id", "_bucket").join(q, ["matter_id", "_bucket"])
-        .where((F.col("payment_ts") >= F.col("ptp_ts")) & (F.col("payment_ts") <= window_end))
-        .drop("_bucket")
+        .select(F.col("matter_id").alias("_matter"), *payment_columns)
+        .withColumn("_paid_bucket", F.floor(R.day_number("payment_ts") / width))
     )
+    paired = ((F.col("matter_id") == F.col("_matter")) & (F.col("_bucket") == F.col("_paid_bucket"))
+              & (F.col("payment_ts") >= F.col("ptp_ts")) & (F.col("payment_ts") <= window_end))
+    return dealt(p, tasks, "matter_id", "_bucket").join(q, paired, how).drop("_bucket", "_matter", "_paid_bucket")
 
 
 def meets_amount(settings: OwnershipSettings) -> Column:
@@ -228,7 +228,7 @@ def previous_payment_amounts_per_promise(promises: DataFrame, payment_rows: Data
 
 # ---------------------------------------------------------------- candidates
 
-def match_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
+def match_rules(pairs: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Band join: active rules of the promise's category and settlement flag holding the paid amount."""
     r = active_rules(rules).alias("r")
     cond = (
@@ -237,7 +237,7 @@ def match_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
         & (F.col("r.min_amount").isNull() | (F.col("c.amount") >= F.col("r.min_amount")))
         & (F.col("r.max_amount").isNull() | (F.col("c.amount") <= F.col("r.max_amount")))
     )
-    return pairs.alias("c").join(r, cond).select("c.*", "r.rule_id", "r.rule_score")
+    return pairs.alias("c").join(r, cond, how).select("c.*", "r.rule_id", "r.rule_score")
 
 
 def with_priority_credit(candidates: DataFrame, settings: OwnershipSettings) -> DataFrame:
@@ -279,26 +279,6 @@ def candidate_frame(batch_promises: DataFrame, payment_rows: DataFrame, arrangem
     return with_priority_credit(match_rules(pairs, rules), settings)
 
 
-def candidates_from_pairs(pairs: DataFrame, batch_promises: DataFrame, payment_rows: DataFrame,
-                          arrangements: DataFrame, lookup: DataFrame, rules: DataFrame,
-                          settings: OwnershipSettings = OwnershipSettings()) -> DataFrame:
-    """The candidates of ``candidate_frame``, built from window pairs of all promises already joined.
-
-    For jobs that also need the window join of every promise (the gate
-    trace), so the join is done once.
-    """
-    eligible = pairs.join(eligible_matters(arrangements, settings), "matter_id", "left_semi").where(
-        meets_amount(settings) & F.col("is_settlement").isNotNull())
-    if settings.previous_scope == SCOPE_PROMISE:
-        prev = previous_payment_amounts_per_promise(batch_promises, payment_rows).select("ptp_id", "previous_amount")
-        eligible = eligible.join(prev, "ptp_id", "left")
-    else:
-        prev = previous_payments(payment_rows, batch_cutoffs(batch_promises), ["matter_id"]).select(
-            "matter_id", "previous_amount")
-        eligible = eligible.join(prev, "matter_id", "left")
-    return with_priority_credit(match_rules(classify_promises(eligible, lookup), rules), settings)
-
-
 def rule_candidates(batch_promises: DataFrame, payments: DataFrame, arrangements: DataFrame,
                     lookup: DataFrame, rules: DataFrame,
                     settings: OwnershipSettings = OwnershipSettings()) -> DataFrame:

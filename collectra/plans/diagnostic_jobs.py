@@ -28,7 +28,7 @@ DEFAULT = OwnershipSettings()
 
 
 def _trace(i: Inputs) -> tuple[DataFrame, DataFrame]:
-    return D.match_trace(i.promises, i.payments, i.arrangements, i.method_lookup, i.rules, DEFAULT)
+    return D.match_trace(i.promise_rows, i.payment_rows, i.arrangements, i.method_lookup, i.rules, DEFAULT)
 
 
 def match_trace(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import os
 
-from collectra.plans import commission_jobs, ledger_jobs, ownership_jobs
+from collectra.plans import commission_jobs, diagnostic_jobs, ledger_jobs, ownership_jobs
 from collectra.operators import ledger as L
 from collectra.sources.tables import Inputs
 
@@ -63,3 +63,9 @@ def test_owner_write_back_reads_payments_once(spark, data_dir):
     i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
     plan = plan_of(L.owners_of_all(L.touched_payments(i.payments, i.promise_rows), i.ledger, i.balances))
     assert plan.count("payment_feed.parquet") == 1
+
+
+def test_trace_joins_promises_with_payments_once_for_all_gates(spark, data_dir):
+    plan = plan_of(diagnostic_jobs.match_failures(spark, os.path.join(data_dir, "sf0.001")))
+    # Besides the gates, only the winners and their earlier payments read the feed.
+    assert plan.count("payment_feed.parquet") == 3
