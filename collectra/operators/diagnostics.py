@@ -23,8 +23,8 @@ GATES = [
 
 
 def match_trace(promise_rows: DataFrame, payment_rows: DataFrame, arrangements: DataFrame, lookup: DataFrame,
-                rules: DataFrame, settings: OwnershipSettings = OwnershipSettings()) -> tuple[DataFrame, DataFrame]:
-    """(trace, winners): one row per distinct promise with a flag per gate, each judged on its own.
+                rules: DataFrame, settings: OwnershipSettings = OwnershipSettings()) -> DataFrame:
+    """One row per distinct promise with a flag per gate, each judged on its own, and the payments and amount it won.
 
     One join of every promise with the payments of its window judges all gates
     but the last, and promises without a payment stay in it. A promise's rows
@@ -34,8 +34,8 @@ def match_trace(promise_rows: DataFrame, payment_rows: DataFrame, arrangements:
     tasks = tasks_for(payment_rows)
     candidates = M.candidate_frame(promise_rows, payment_rows, arrangements, lookup, rules, settings, tasks)
     winners = M.pick_owner(candidates.select(
-        "payment_id", "ptp_id", "user_id", "rule_id", "rule_score", "has_priority_credit", "priority", "ptp_ts",
-        F.col("amount").alias("payment_amount")))
+        "payment_id", "ptp_id", "rule_id", "rule_score", "has_priority_credit", "priority", "ptp_ts",
+        "amount"))
     eligible = M.eligible_matters(dealt(arrangements, tasks, "matter_id"), settings).withColumn("arrangement_ok", F.lit(True))
     judged = M.classify_promises(promise_rows.join(eligible, "matter_id", "left"), lookup, "left").select(
         "ptp_id", "matter_id", "user_id", "ptp_ts", "first_payment", "monthly_amount", "is_settlement", "category_id",
@@ -46,11 +46,11 @@ def match_trace(promise_rows: DataFrame, payment_rows: DataFrame, arrangements:
         "ptp_id", "user_id", "arrangement_ok", F.col("payment_ts").isNotNull().alias("payment_in_window"),
         enough.alias("amount_ok"), "method_mapped",
         (F.col("arrangement_ok") & enough & F.col("rule_id").isNotNull()).alias("rule_found"))
-    won = winners.select("ptp_id", F.lit(1).alias("_won"))
-    trace = gates.unionByName(won, allowMissingColumns=True).groupBy("ptp_id").agg(
+    won = winners.select("ptp_id", F.lit(1).alias("_won"), "amount")
+    return gates.unionByName(won, allowMissingColumns=True).groupBy("ptp_id").agg(
         F.max("user_id").alias("user_id"), *[F.coalesce(F.bool_or(g), F.lit(False)).alias(g) for g, _ in GATES],
-        (F.count("_won") > 0).alias("won"), F.count("_won").alias("payments_won"))
-    return trace, winners
+        (F.count("_won") > 0).alias("won"), F.count("_won").alias("payments_won"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount_won"))
 
 
 def outcome() -> F.Column:
@@ -65,21 +65,14 @@ def match_failures(trace: DataFrame) -> DataFrame:
     return trace.groupBy(outcome().alias("outcome")).agg(F.count(F.lit(1)).alias("promises"))
 
 
-def agent_promise_outcomes(trace: DataFrame, winners: DataFrame) -> DataFrame:
+def agent_promise_outcomes(trace: DataFrame) -> DataFrame:
     """Per agent: promises, eligible, honoured and winning ones, and the payments and amount won."""
-    per_user = trace.groupBy("user_id").agg(
+    return trace.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("promises"),
         F.count_if(F.col("arrangement_ok")).alias("eligible_promises"),
         F.count_if(F.col("arrangement_ok") & F.col("amount_ok")).alias("honoured_promises"),
         F.count_if(F.col("won")).alias("winning_promises"),
-    )
-    won = winners.groupBy("user_id").agg(F.count(F.lit(1)).alias("payments_won"),
-                                         F.sum("payment_amount").alias("amount_won"))
-    return per_user.join(won, "user_id", "left").select(
-        "user_id", "promises", "eligible_promises", "honoured_promises", "winning_promises",
-        F.coalesce("payments_won", F.lit(0)).cast("bigint").alias("payments_won"),
-        F.coalesce("amount_won", F.lit(0)).cast("decimal(28,2)").alias("amount_won"),
-    )
+        F.sum("payments_won").alias("payments_won"), F.sum("amount_won").cast("decimal(28,2)").alias("amount_won"))
 
 
 def _winner_keys(candidates: DataFrame) -> DataFrame:

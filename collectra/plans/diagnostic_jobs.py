@@ -27,24 +27,23 @@ from collectra.sources.tables import Inputs
 DEFAULT = OwnershipSettings()
 
 
-def _trace(i: Inputs) -> tuple[DataFrame, DataFrame]:
+def _trace(i: Inputs) -> DataFrame:
     return D.match_trace(i.promise_rows, i.payment_rows, i.arrangements, i.method_lookup, i.rules, DEFAULT)
 
 
 def match_trace(spark: SparkSession, root: str) -> DataFrame:
     """Every promise through the ownership gates: arrangement, window, amount, method, rule, won."""
-    return _trace(Inputs(spark, root))[0]
+    return _trace(Inputs(spark, root)).drop("amount_won")
 
 
 def match_failures(spark: SparkSession, root: str) -> DataFrame:
     """Promises counted by outcome: won, the first gate they fail, or outranked."""
-    return D.match_failures(_trace(Inputs(spark, root))[0])
+    return D.match_failures(_trace(Inputs(spark, root)))
 
 
 def agent_promise_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per agent: promises made, eligible, honoured and winning, and payments won."""
-    trace, win = _trace(Inputs(spark, root))
-    return D.agent_promise_outcomes(trace, win)
+    return D.agent_promise_outcomes(_trace(Inputs(spark, root)))
 
 
 def contested_payments(spark: SparkSession, root: str) -> DataFrame:

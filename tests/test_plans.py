@@ -69,3 +69,8 @@ def test_trace_joins_promises_with_payments_once_for_all_gates(spark, data_dir):
     plan = plan_of(diagnostic_jobs.match_failures(spark, os.path.join(data_dir, "sf0.001")))
     # Besides the gates, only the winners and their earlier payments read the feed.
     assert plan.count("payment_feed.parquet") == 3
+
+
+def test_agent_outcomes_find_winners_once(spark, data_dir):
+    plan = plan_of(diagnostic_jobs.agent_promise_outcomes(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("payment_feed.parquet") == 3
