@@ -121,3 +121,19 @@ def test_joins_of_the_replay_are_shared_by_more_tasks_when_tables_grow(spark, mo
     joined = M.window_join(promises, pays, OwnershipSettings(), ("payment_ts", "amount"), tasks)
     assert joined.count() == 300
     assert f"hashpartitioning(matter_id, _bucket, {tasks})" in re.sub(r"#\d+L?", "", joined._jdf.queryExecution().executedPlan().toString())
+
+
+def test_every_step_of_the_replay_is_shared_by_more_tasks_when_tables_grow(spark, data_dir, monkeypatch):
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    batches = RP.load_day_batches(i.promise_rows)
+    few = RP.replay(i, batches, i.ledger)
+    monkeypatch.setattr(planning, "ROWS_PER_TASK", 100)
+    tasks = planning.tasks_for(i.payment_rows)
+    many = RP.replay(i, batches, i.ledger)
+    for name in ("ledger", "history", "payments"):
+        assert rows_of(getattr(many, name)) == rows_of(getattr(few, name))
+    cuts = batches.groupBy("matter_id", "batch_date").agg(F.max("ptp_ts").alias("cutoff_ts"))
+    for moved, keys in ((RP.previous_visible(i.payment_rows, cuts, tasks), "matter_id, _day"), (many.payments, "payment_id")):
+        plan = re.sub(r"#\d+L?", "", moved._jdf.queryExecution().executedPlan().toString())
+        assert f"hashpartitioning({keys}, {tasks})" in plan
+        assert f"hashpartitioning({keys}, 8)" not in plan
