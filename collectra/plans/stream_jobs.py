@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collectra.operators import ledger as L
+from collectra.operators.planning import dealt, tasks_for
 from collectra.plans import replay as RP
 from collectra.plans.ledger_jobs import merged
 from collectra.session import run_folder
@@ -119,14 +120,15 @@ def ledger_version_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per payment changed by the daily replay: do its audit rows carry consecutive versions
     from the stored version up to the final ledger's version?"""
     i = Inputs(spark, root)
+    tasks = tasks_for(i.payment_rows)
     result = daily_replay(i)
     per_payment = result.history.groupBy("payment_id").agg(
         F.count(F.lit(1)).alias("history_rows"),
         F.min("process_version").alias("first_version"),
         F.max("process_version").alias("last_version"),
         F.count_distinct("process_version").alias("_distinct"))
-    stored = i.ledger.select("payment_id", F.col("process_version").alias("stored_version"))
-    final = result.ledger.select("payment_id", F.col("process_version").alias("final_version"))
+    stored = dealt(i.ledger, tasks, "payment_id").select("payment_id", F.col("process_version").alias("stored_version"))
+    final = dealt(result.ledger, tasks, "payment_id").select("payment_id", F.col("process_version").alias("final_version"))
     j = per_payment.join(stored, "payment_id", "left").join(final, "payment_id", "left")
     start = F.coalesce(F.col("stored_version"), F.lit(0)) + 1
     consistent = (
