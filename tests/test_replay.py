@@ -137,3 +137,15 @@ def test_every_step_of_the_replay_is_shared_by_more_tasks_when_tables_grow(spark
         plan = re.sub(r"#\d+L?", "", moved._jdf.queryExecution().executedPlan().toString())
         assert f"hashpartitioning({keys}, {tasks})" in plan
         assert f"hashpartitioning({keys}, 8)" not in plan
+
+
+def test_winners_of_the_replay_are_picked_by_more_tasks_when_tables_grow(spark, data_dir, monkeypatch):
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    batches = RP.load_day_batches(i.promise_rows)
+    few = rows_of(RP.replay(i, batches, i.ledger).winners)
+    monkeypatch.setattr(planning, "ROWS_PER_TASK", 100)
+    winners = RP.replay(i, batches, i.ledger).winners
+    assert rows_of(winners) == few
+    plan = re.sub(r"#\d+L?", "", winners._jdf.queryExecution().executedPlan().toString())
+    assert f"hashpartitioning(payment_id, {planning.tasks_for(i.payment_rows)})" in plan
+    assert "hashpartitioning(batch_date, payment_id" not in plan
